@@ -186,7 +186,7 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
         if name in present and name not in tag_of and name not in (config.key, config.group):
             tag_of[name] = tag
     fields = [config.key, config.group] + list(tag_of)
-    valid = valid_copy_pairs(pairs.filter(F.col("overwrite") == F.lit(overwrite)), records, config)
+    valid = valid_copy_pairs(pairs, records, config).filter(F.col("overwrite") == F.lit(overwrite))
     slim = records.select([blank_to_null(col(c)).alias(c) for c in fields])
     src = slim.select([col(c).alias(f"__s_{c}") for c in fields])
     dst = slim.select([col(c).alias(f"__t_{c}") for c in fields])

@@ -1,0 +1,12 @@
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, key
+                                 ORDER BY last_modified DESC, listed_at DESC, etag DESC, listing_file DESC) AS rn
+    FROM object_listing) WHERE rn = 1),
+s AS (SELECT stage, size, row_number() OVER (PARTITION BY stage ORDER BY size) AS r,
+             count(*) OVER (PARTITION BY stage) AS n FROM cur WHERE size IS NOT NULL)
+SELECT stage, max(n) AS n_objects,
+       max(CASE WHEN r = greatest(ceil(0.5 * n), 1) THEN size END) AS p50,
+       max(CASE WHEN r = greatest(ceil(0.9 * n), 1) THEN size END) AS p90,
+       max(CASE WHEN r = greatest(ceil(0.99 * n), 1) THEN size END) AS p99
+FROM s GROUP BY stage
