@@ -58,3 +58,38 @@ def local_session(master: str = "local[8]", partitions: int = 8, checkpoint_dir:
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Zips the package once per application into the work folder and adds it
+    with ``addPyFile``.  Jobs that run Python on executors call this first.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="catalog-pkg-")
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, f"sample_catalog-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
