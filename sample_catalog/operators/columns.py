@@ -104,25 +104,36 @@ def _text_of(df: DataFrame, name: str) -> F.Column:
 def profile_columns(df: DataFrame, values: Sequence[str] = (), extra: dict | None = None) -> dict:
     """One aggregate job: row count, non-null count and count of each value per column.
 
-    Values are compared with each column's text form.  ``extra`` adds named
-    aggregate expressions computed in the same pass.  Returns
-    ``{"n": rows, "nn": {col: count}, "m": {col: {value: count}}, "extra": {...}}``.
+    Values are compared with each column's text form.  ``extra`` maps a name
+    to a (column, value) pair counted in the same pass.  The frame is melted
+    into (column, text) rows and aggregated per column, so the aggregate stays
+    narrow (and inside whole-stage code generation) however wide the table;
+    one row per column reaches the driver.  Returns ``{"n": rows, "nn":
+    {col: count}, "m": {col: {value: count}}, "extra": {name: count}}``.
     """
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, name in enumerate(df.columns):
-        aggs.append(F.count(col(name)).alias(f"__nn{i}"))
-        text = _text_of(df, name)
-        for j, v in enumerate(values):
-            aggs.append(F.count_if(text == F.lit(v)).alias(f"__m{i}_{j}"))
-    for k, expr in (extra or {}).items():
-        aggs.append(expr.alias(f"__x_{k}"))
-    row = df.agg(*aggs).collect()[0]
-    out = {"n": row["__n"], "nn": {}, "m": {}, "extra": {}}
-    for i, name in enumerate(df.columns):
-        out["nn"][name] = row[f"__nn{i}"]
-        out["m"][name] = {v: row[f"__m{i}_{j}"] for j, v in enumerate(values)}
-    for k in (extra or {}):
-        out["extra"][k] = row[f"__x_{k}"]
+    cols = list(df.columns)
+    extra = dict(extra or {})
+    out = {"n": 0, "nn": {c: 0 for c in cols}, "m": {c: {v: 0 for v in values} for c in cols},
+           "extra": {k: 0 for k in extra}}
+    if not cols:
+        out["n"] = df.count()
+        return out
+    names = [f"__c{i}" for i in range(len(cols))]
+    text = df.select([_text_of(df, c).alias(n) for c, n in zip(cols, names)])
+    long = text.unpivot([], names, "__col", "__val")
+    wanted = list(dict.fromkeys(list(values) + [v for _, v in extra.values()]))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count("__val").alias("nn")]
+    aggs += [F.count_if(F.col("__val") == F.lit(v)).alias(f"m{j}") for j, v in enumerate(wanted)]
+    rows = long.groupBy("__col").agg(*aggs).collect()
+    index = dict(zip(names, cols))
+    for r in rows:
+        c = index[r["__col"]]
+        out["n"] = r["n"]
+        out["nn"][c] = r["nn"]
+        out["m"][c] = {v: r[f"m{j}"] for j, v in enumerate(wanted) if v in values}
+        for k, (ec, ev) in extra.items():
+            if ec == c:
+                out["extra"][k] = r[f"m{wanted.index(ev)}"]
     return out
 
 
@@ -138,6 +149,8 @@ def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ("molecular_id",), z
     with ``zero`` among its values) is passed.  ``"0.0"`` and ``"00"`` are not zero.
     """
     prof = profile or profile_columns(df, (zero,))
+    if prof["n"] == 0:
+        return df
     survivors = [c for c in df.columns
                  if c in keep or not (prof["nn"][c] == 0 or prof["m"][c].get(zero) == prof["nn"][c])]
     return df.select([col(c) for c in survivors])
@@ -175,7 +188,7 @@ def drop_trash_columns(df: DataFrame, trash: Sequence[str] = (), require_all: bo
     keep_set = set(keep)
     candidates = [c for c in df.columns if c not in keep_set]
     prof = profile_columns(df.select([col(c) for c in candidates]), tuple(trash))
-    survivors = trash_survivors(candidates, prof, trash, require_all)
+    survivors = trash_survivors(candidates, prof, trash, require_all) if prof["n"] else candidates
     exempt = [c for c in df.columns if c in keep_set]
     out = df.select([col(c) for c in survivors + exempt])
     return out.distinct() if unique else out

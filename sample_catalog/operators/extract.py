@@ -57,15 +57,17 @@ def annotate(records: DataFrame, dictionary: DataFrame | None = None, groups=Non
     wanted = _normalise_groups(groups)
     if wanted is not None:
         df = df.filter(col(config.group).isin(wanted))
-    extra = {f"g{i}": F.count_if(col(config.group) == F.lit(g)) for i, g in enumerate(wanted or [])}
+    extra = {f"g{i}": (config.group, g) for i, g in enumerate(wanted or [])}
     if keep_empty:
         if extra:
-            row = df.agg(*[e.alias(k) for k, e in extra.items()]).collect()[0]
+            row = df.agg(*[F.count_if(col(c) == F.lit(v)).alias(k) for k, (c, v) in extra.items()]).collect()[0]
             _check_groups(wanted, [row[k] for k in extra])
         return df
     prof = profile_columns(df, ("0",), extra)
     if wanted is not None:
         _check_groups(wanted, [prof["extra"][k] for k in extra])
+    if prof["n"] == 0:
+        return df
     survivors = [c for c in df.columns
                  if c == config.key or not (prof["nn"][c] == 0 or prof["m"][c]["0"] == prof["nn"][c])]
     return df.select([col(c) for c in survivors])

@@ -44,13 +44,16 @@ def col_of(df: DataFrame, name: str) -> Column:
 
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, columns: Sequence[str], null_safe: bool = True,
-                   anti: bool = False, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   anti: bool = False, max_rows: int = BROADCAST_ROW_LIMIT, distinct: bool = True) -> DataFrame:
     """Keep (or, with ``anti``, drop) rows of ``df`` whose key tuple is in ``keys``.
 
-    ``keys`` holds the same column names.  It is de-duplicated, its size is
-    checked and it is broadcast when small; otherwise the join shuffles.
+    ``keys`` holds the same column names.  It is de-duplicated (unless the
+    caller knows it is unique), its size is checked and it is broadcast when
+    small; otherwise the join shuffles.
     """
-    renamed = keys.select([col(c).alias(f"__key{i}") for i, c in enumerate(columns)]).distinct()
+    renamed = keys.select([col(c).alias(f"__key{i}") for i, c in enumerate(columns)])
+    if distinct:
+        renamed = renamed.distinct()
     small = bounded_broadcast(renamed, max_rows)
     pairs = [(c, f"__key{i}") for i, c in enumerate(columns)]
     if null_safe:
