@@ -35,3 +35,8 @@ def malformed_molecular_ids(spark: SparkSession, root: str) -> DataFrame:
 def allocate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Next sequential record keys for valid id requests, as stub records."""
     return ops.allocate_ids(_records(spark, root), read_table(spark, root, "id_requests"))
+
+
+def id_requests_refused(spark: SparkSession, root: str) -> DataFrame:
+    """Id requests that get no id, with the reason."""
+    return ops.invalid_requests(read_table(spark, root, "id_requests"), _records(spark, root))

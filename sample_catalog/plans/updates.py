@@ -73,3 +73,18 @@ def validate_upload_assessment(spark: SparkSession, root: str) -> DataFrame:
 def submission_trend(spark: SparkSession, root: str) -> DataFrame:
     """Records per access group and month of submission."""
     return trend(_records(spark, root))
+
+
+def upload_rows_set_aside(spark: SparkSession, root: str) -> DataFrame:
+    """Upload rows the upsert sets aside because their key is null, "" or "NA"."""
+    return ops.set_aside_uploads(read_table(spark, root, "submissions"))
+
+
+def copy_patched_records(spark: SparkSession, root: str) -> DataFrame:
+    """Target records after applying every valid annotation copy, all columns."""
+    records = _records(spark, root)
+    pairs = read_table(spark, root, "copy_pairs")
+    dictionary = _dictionary(spark, root)
+    cells = ops.copy_annotations(records, pairs, dictionary, overwrite=False).unionByName(
+        ops.copy_annotations(records, pairs, dictionary, overwrite=True))
+    return ops.copy_patch(records, cells)

@@ -60,3 +60,13 @@ def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_values(spark: SparkSession, root: str) -> DataFrame:
     """Five most frequent values of each categorical field."""
     return ops.top_values(_records(spark, root), _definitions(spark, root), 5)
+
+
+def impute_missing_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested values, with confidence, for empty categorical fields of records."""
+    from sample_catalog.operators.imputation import impute_categorical
+
+    records = _records(spark, root)
+    present = set(records.columns)
+    targets = [c for c in ops.categorical_names(_definitions(spark, root)) if c in present]
+    return impute_categorical(records, targets)
