@@ -97,8 +97,23 @@ def select_fields(df: DataFrame, dictionary: DataFrame, forms: Sequence[str] | N
     return df.select([col(c) for c in order])
 
 
-def _text_of(df: DataFrame, name: str) -> F.Column:
-    return as_text(col(name), df.schema[name].dataType)
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def _text_of(df: DataFrame, name: str, values: Sequence[str] = ()) -> F.Column:
+    """Text form of a column for value comparison.
+
+    Numbers equal to a value (read as a number of the column's type) take that
+    value's text, so ``0.0`` matches ``"0"``; other values keep their text form.
+    """
+    dtype = df.schema[name].dataType
+    text = as_text(col(name), dtype)
+    if isinstance(dtype, NUMERIC) and values:
+        expr = text
+        for v in reversed(list(values)):
+            expr = F.when(col(name) == F.lit(v).try_cast(dtype), F.lit(v)).otherwise(expr)
+        return expr
+    return text
 
 
 def profile_columns(df: DataFrame, values: Sequence[str] = (), extra: dict | None = None) -> dict:
@@ -119,9 +134,9 @@ def profile_columns(df: DataFrame, values: Sequence[str] = (), extra: dict | Non
         out["n"] = df.count()
         return out
     names = [f"__c{i}" for i in range(len(cols))]
-    text = df.select([_text_of(df, c).alias(n) for c, n in zip(cols, names)])
-    long = text.unpivot([], names, "__col", "__val")
     wanted = list(dict.fromkeys(list(values) + [v for _, v in extra.values()]))
+    text = df.select([_text_of(df, c, wanted).alias(n) for c, n in zip(cols, names)])
+    long = text.unpivot([], names, "__col", "__val")
     aggs = [F.count(F.lit(1)).alias("n"), F.count("__val").alias("nn")]
     aggs += [F.count_if(F.col("__val") == F.lit(v)).alias(f"m{j}") for j, v in enumerate(wanted)]
     rows = long.groupBy("__col").agg(*aggs).collect()

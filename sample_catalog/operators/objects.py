@@ -30,6 +30,10 @@ LOCATION_COLUMNS = ("s3Bucket", "s3Prefix", "s3DestinationBucket", "s3Destinatio
 def current_objects(listing: DataFrame, with_versions: bool = False) -> DataFrame:
     """Latest listing row per (bucket, key); with ``with_versions`` also ``n_versions``.
 
+    Rows tied on (last_modified, listed_at, etag, listing_file) are decided by
+    the greatest (size, storage_class, molecular_id, stage, omics_type), nulls
+    lowest, so the choice never depends on partitioning.
+
     ``n_versions`` counts distinct (last_modified, etag) pairs of the object:
     rows are first reduced per version, then per object, both partial aggregates.
     """

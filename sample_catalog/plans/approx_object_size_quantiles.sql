@@ -1,7 +1,10 @@
 WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY bucket, key
-                                 ORDER BY last_modified DESC, listed_at DESC, etag DESC, listing_file DESC) AS rn
+                                 ORDER BY last_modified DESC, listed_at DESC, etag DESC, listing_file DESC,
+                                          size DESC NULLS LAST, storage_class DESC NULLS LAST,
+                                          molecular_id DESC NULLS LAST, stage DESC NULLS LAST,
+                                          omics_type DESC NULLS LAST) AS rn
     FROM object_listing) WHERE rn = 1),
 s AS (SELECT stage, size, row_number() OVER (PARTITION BY stage ORDER BY size) AS r,
              count(*) OVER (PARTITION BY stage) AS n FROM cur WHERE size IS NOT NULL)

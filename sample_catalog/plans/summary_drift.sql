@@ -1,11 +1,15 @@
 WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY bucket, key
-                                 ORDER BY last_modified DESC, listed_at DESC, etag DESC, listing_file DESC) AS rn
+                                 ORDER BY last_modified DESC, listed_at DESC, etag DESC, listing_file DESC,
+                                          size DESC NULLS LAST, storage_class DESC NULLS LAST,
+                                          molecular_id DESC NULLS LAST, stage DESC NULLS LAST,
+                                          omics_type DESC NULLS LAST) AS rn
     FROM object_listing) WHERE rn = 1),
 s AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY bucket, stage ORDER BY generated_at DESC, summary_file DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY bucket, stage ORDER BY generated_at DESC, summary_file DESC,
+                                                     n_objects DESC, total_size DESC) AS rn
     FROM object_summaries WHERE prefix = 'tg') WHERE rn = 1),
 c AS (SELECT bucket, stage, count(*) AS n, CAST(coalesce(sum(size), 0) AS BIGINT) AS sz FROM cur GROUP BY ALL)
 SELECT coalesce(s.bucket, c.bucket) AS bucket, CASE WHEN s.bucket IS NOT NULL THEN s.stage ELSE c.stage END AS stage,
