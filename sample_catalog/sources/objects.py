@@ -27,9 +27,14 @@ LISTING_COLUMNS = ("listing_file", "bucket", "key", "size", "last_modified", "et
                    "molecular_id", "stage", "omics_type", "listed_at")
 SUMMARY_COLUMNS = ("summary_file", "bucket", "prefix", "stage", "n_objects", "total_size", "generated_at")
 
+# A quoted empty field is read as this marker and turned back into "", so it
+# stays apart from an unquoted empty field, which is null.
+EMPTY_MARK = "\u0000empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "", "emptyValue": EMPTY_MARK,
 }
 
 
@@ -120,11 +125,16 @@ def read_csv_aligned(spark: SparkSession, root: str, files: list[tuple[str, str]
         stacked = frames[0]
         for f in frames[1:]:
             stacked = stacked.unionByName(f, allowMissingColumns=True)
+
+    def text(name):
+        return F.when(F.col(name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(name))
+
     out = []
     for c in columns:
-        value = F.col(c) if c in stacked.columns else F.lit(None).cast("string")
-        out.append(value.cast(types[c]).alias(c) if c in types else value.alias(c))
-    extra = [F.col(c) for c in stacked.columns if c not in columns]
+        value = text(c) if c in stacked.columns else F.lit(None).cast("string")
+        # an empty typed field is missing; any other malformed value fails the read
+        out.append(F.nullif(value, F.lit("")).cast(types[c]).alias(c) if c in types else value.alias(c))
+    extra = [text(c).alias(c) for c in stacked.columns if c not in columns]
     return stacked.select(*out, *extra)
 
 
