@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import col
-from sample_catalog.operators.joins import bounded_broadcast
 
 ORDER = ("last_modified", "listed_at", "etag", "listing_file")
 PAYLOAD = ("size", "storage_class", "molecular_id", "stage", "omics_type")
@@ -83,7 +82,7 @@ def orphan_objects(current: DataFrame, records: DataFrame, config: CatalogConfig
     untagged = current.filter(~_tagged(F.col("molecular_id"))).select(*cols, F.lit("untagged").alias("reason"))
     tags = current.filter(_tagged(F.col("molecular_id"))).select("molecular_id").distinct()
     unknown_tags = tags.join(_record_keys(records, config), F.col("molecular_id") == F.col("__key"), "left_anti")
-    unknown_tags = bounded_broadcast(unknown_tags)
+    # one row per unknown tag; a hot tag on the object side is split by adaptive skew handling
     unknown = (current.join(unknown_tags, "molecular_id", "left_semi")
                .select(*cols, F.lit("unknown_record").alias("reason")))
     return untagged.unionByName(unknown)
@@ -125,10 +124,14 @@ def storage_by_access_group(current: DataFrame, records: DataFrame, config: Cata
 
 
 def duplicate_content(current: DataFrame) -> DataFrame:
-    """Current non-empty objects whose etag is shared by two or more objects."""
+    """Current non-empty objects whose etag is shared by two or more objects.
+
+    The current catalog is computed once in the plan: the etag counts and the
+    objects they are joined to share one exchange.
+    """
     sized = current.filter(F.col("size") > 0)
     groups = sized.groupBy("etag").agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col("n_copies") >= 2)
-    groups = bounded_broadcast(groups)
+    # one row per shared etag; a hot etag on the object side is split by adaptive skew handling
     return sized.join(groups, "etag", "inner").select("etag", "bucket", "key", "size", "n_copies")
 
 

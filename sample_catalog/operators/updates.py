@@ -117,26 +117,27 @@ def group_changes(uploads: DataFrame, records: DataFrame, config: CatalogConfig
 # Copying annotations
 # ---------------------------------------------------------------------------
 
-def _record_keys(records: DataFrame, config: CatalogConfig) -> DataFrame:
-    return records.select(col(config.key).alias("__key")).distinct()
-
-
 def check_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
     """One row per pair and failed rule.
 
     Rules: missing_source, unknown_source, unknown_target, self_copy,
     repeated_target, bad_type, chained (the source is another pair's target).
+    Record keys and target counts are merged into one keyed table, which the
+    exploded pair ends meet in a single join.
     """
-    keys = _record_keys(records, config)
-    targets = pairs.groupBy("copy_to").agg(F.count(F.lit(1)).alias("__tn"))
-    src_known = keys.select(F.col("__key").alias("copy_from"), F.lit(True).alias("__src_known"))
-    dst_known = keys.select(F.col("__key").alias("copy_to"), F.lit(True).alias("__dst_known"))
-    as_source = targets.select(F.col("copy_to").alias("copy_from"), F.col("__tn").alias("__as_target"))
+    known = records.select(col(config.key).alias("__key"), F.lit(True).alias("__known"),
+                           F.lit(None).cast("long").alias("__tn"))
+    targets = pairs.groupBy(F.col("copy_to").alias("__key")).agg(F.count(F.lit(1)).alias("__tn"))
+    keyed = (known.unionByName(targets.select("__key", F.lit(None).cast("boolean").alias("__known"), "__tn"))
+             .groupBy("__key").agg(F.max("__known").alias("__known"), F.max("__tn").alias("__tn")))
+    ends = _pair_ends(pairs).join(keyed, "__key", "left")
+    flags = (ends.groupBy("pair_id")
+             .agg(F.max(F.when(F.col("role") == "s", F.col("__known"))).alias("__src_known"),
+                  F.max(F.when(F.col("role") == "t", F.col("__known"))).alias("__dst_known"),
+                  F.max(F.when(F.col("role") == "s", F.col("__tn"))).alias("__as_target"),
+                  F.max(F.when(F.col("role") == "t", F.col("__tn"))).alias("__tn")))
     valid_types = F.array(*[F.lit(t) for t in config.annotation_types])
-    p = (pairs.join(src_known, "copy_from", "left")
-         .join(dst_known, "copy_to", "left")
-         .join(targets, "copy_to", "left")
-         .join(as_source, "copy_from", "left"))
+    p = pairs.join(flags, "pair_id", "left")
     same = F.col("copy_from").eqNullSafe(F.col("copy_to"))
     chained = (F.coalesce(F.col("__as_target"), F.lit(0)) - F.when(same, 1).otherwise(0)) > 0
     bad_type = F.size(F.array_except(F.coalesce(F.col("annotation_types"), F.array().cast("array<string>")),
@@ -150,22 +151,39 @@ def check_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig
         F.when(bad_type, F.lit("bad_type")),
         F.when(F.col("copy_from").isNotNull() & chained, F.lit("chained")),
     )
-    return (p.select("pair_id", F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason")))
+    return p.select("pair_id", F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason"))
 
 
-def valid_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
-    """Pairs whose source and target each name one record, whose target is unique and types known."""
-    keys = _record_keys(records, config)
+def _pair_ends(pairs: DataFrame, *extra: str) -> DataFrame:
+    """One row per pair end: ``pair_id, role ('s' source, 't' target), __key`` and ``extra`` columns."""
+    ends = F.array(F.struct(F.lit("s").alias("role"), F.col("copy_from").alias("__key")),
+                   F.struct(F.lit("t").alias("role"), F.col("copy_to").alias("__key")))
+    return (pairs.select("pair_id", *extra, F.explode(ends).alias("__end"))
+            .select("pair_id", *extra, "__end.role", "__end.__key"))
+
+
+def candidate_copy_pairs(pairs: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Pairs that pass the checks needing no records: a source, known types, a target in no other pair."""
     repeated = pairs.groupBy("copy_to").agg(F.count(F.lit(1)).alias("__tn")).filter("__tn > 1")
     valid_types = F.array(*[F.lit(t) for t in config.annotation_types])
     return (pairs.filter(F.col("copy_from").isNotNull())
             .filter(F.size(F.array_except(F.coalesce(F.col("annotation_types"), F.array().cast("array<string>")),
                                           valid_types)) == 0)
-            .join(keys, F.col("copy_from") == F.col("__key"), "left_semi")
-            .join(keys, F.col("copy_to") == F.col("__key"), "left_semi")
             .join(repeated, "copy_to", "left_anti"))
 
 
+def valid_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Pairs whose source and target each name one record, whose target is unique and types known.
+
+    Both ends are matched to the record keys in one join of the exploded ends.
+    """
+    cand = candidate_copy_pairs(pairs, config)
+    keys = records.select(col(config.key).alias("__key"))
+    found = (_pair_ends(cand).join(keys, "__key", "left_semi")
+             .groupBy("pair_id").agg(F.count(F.lit(1)).alias("__ends")).filter("__ends = 2"))
+    return cand.join(found.select("pair_id"), "pair_id", "left_semi")
+
+
 def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame, overwrite: bool,
                      config: CatalogConfig = DEFAULT) -> DataFrame:
     """Copy tagged annotation fields from source to target records, one row per pair and field.
@@ -177,7 +195,11 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
     keeps the target's key and group.  ``changed`` compares with the stored
     target value, null differing from text.  All pairs read the same records,
     so copies do not chain.  Only pairs whose ``overwrite`` flag equals
-    ``overwrite`` are processed.
+    ``overwrite`` are processed; validity (both ends are records, the target
+    is in no other pair, known types) is judged over all pairs.
+
+    Each pair is exploded into its two ends, which meet the records in a
+    single join; the two end rows are folded back per pair.
     """
     present = set(records.columns)
     tag_of = {}
@@ -186,16 +208,19 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
         if name in present and name not in tag_of and name not in (config.key, config.group):
             tag_of[name] = tag
     fields = [config.key, config.group] + list(tag_of)
-    valid = valid_copy_pairs(pairs, records, config).filter(F.col("overwrite") == F.lit(overwrite))
-    slim = records.select([blank_to_null(col(c)).alias(c) for c in fields])
-    src = slim.select([col(c).alias(f"__s_{c}") for c in fields])
-    dst = slim.select([col(c).alias(f"__t_{c}") for c in fields])
-    joined = (valid.select("pair_id", "copy_from", "copy_to", "annotation_types")
-              .join(src, F.col("copy_from") == F.col(f"__s_{config.key}"), "inner")
-              .join(dst, F.col("copy_to") == F.col(f"__t_{config.key}"), "inner"))
+    cand = candidate_copy_pairs(pairs, config).filter(F.col("overwrite") == F.lit(overwrite))
+    slim = records.select(col(config.key).alias("__key"),
+                          F.struct(*[blank_to_null(col(c)).alias(c) for c in fields]).alias("__row"))
+    ends = _pair_ends(cand, "copy_to", "annotation_types").join(slim, "__key", "inner")
+    per_pair = (ends.groupBy("pair_id", "copy_to")
+                .agg(F.max(F.when(F.col("role") == "s", F.col("__row"))).alias("__s"),
+                     F.max(F.when(F.col("role") == "t", F.col("__row"))).alias("__t"),
+                     F.max("annotation_types").alias("annotation_types"),
+                     F.count(F.lit(1)).alias("__ends"))
+                .filter(F.col("__ends") == 2))
     cells = []
     for c in fields:
-        s, t = F.col(f"`__s_{c}`"), F.col(f"`__t_{c}`")
+        s, t = F.col("__s").getField(c), F.col("__t").getField(c)
         if c == config.key:
             value, wanted = t, F.lit(True)
         elif c == config.group:
@@ -208,8 +233,8 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
                 wanted = F.array_contains(F.col("annotation_types"), F.lit(tag))
         cells.append(F.when(wanted, F.struct(F.lit(c).alias("field_name"), value.alias("value"),
                                              (~value.eqNullSafe(t)).alias("changed"))))
-    exploded = joined.select("pair_id", F.col("copy_to").alias(config.key),
-                             F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("__c"))
+    exploded = per_pair.select("pair_id", F.col("copy_to").alias(config.key),
+                               F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("__c"))
     return exploded.select("pair_id", col(config.key), "__c.field_name", "__c.value", "__c.changed")
 
 

@@ -183,12 +183,14 @@ def value_frequencies(records: DataFrame, definitions: DataFrame, n_records: int
     return counts.withColumn("share", F.col("n_records") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
-def top_values(records: DataFrame, definitions: DataFrame, k: int = 5) -> DataFrame:
+def top_values(records: DataFrame, definitions: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
     """The ``k`` most frequent non-null values of each categorical field, with counts.
 
-    Counts come from a partially aggregated ``groupBy``, so each column's
-    ranking runs over its distinct values only (a bounded categorical domain).
-    Ties at the k-th place are broken by value text.
+    Counts come from a partially aggregated ``groupBy``.  The ranking is a
+    two-stage top-k: each column's values are spread over ``buckets`` hash
+    buckets, the top ``k`` of every bucket survive, and the final ranking per
+    column sees at most ``k * buckets`` rows, so no column's whole domain is
+    sorted in one task.  Ties at the k-th place are broken by value text.
     """
     from pyspark.sql.window import Window
 
@@ -196,5 +198,8 @@ def top_values(records: DataFrame, definitions: DataFrame, k: int = 5) -> DataFr
     cats = [c for c in categorical_names(definitions) if c in present]
     counts = (melt(records, cats).filter(F.col("Value").isNotNull())
               .groupBy("Annotation", "Value").agg(F.count(F.lit(1)).alias("est_count")))
-    w = Window.partitionBy("Annotation").orderBy(F.desc("est_count"), F.asc("Value"))
-    return counts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).drop("__r")
+    order = (F.desc("est_count"), F.asc("Value"))
+    local = Window.partitionBy("Annotation", F.pmod(F.xxhash64("Value"), F.lit(buckets))).orderBy(*order)
+    final = Window.partitionBy("Annotation").orderBy(*order)
+    return (counts.withColumn("__r", F.row_number().over(local)).filter(F.col("__r") <= k)
+            .withColumn("__r", F.row_number().over(final)).filter(F.col("__r") <= k).drop("__r"))
