@@ -11,8 +11,7 @@ suggestion of its most confident predictor with enough support.
 Counting happens per record: each record emits one row per (predictor,
 target) pair of its own fields (two explodes of the wide row, no join), and
 the counts are partial aggregates, so a hot id value never gathers its
-records in one task and no pairs of records are formed.  The model is
-broadcast to the empty cells when its size is proven small.
+records in one task and no pairs of records are formed.
 """
 
 from __future__ import annotations
@@ -25,26 +24,29 @@ from pyspark.sql.window import Window
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import blank_to_null, col
-from sample_catalog.operators.joins import bounded_broadcast
 
 # Id columns used as predictors besides the categorical fields themselves.
 ID_PREDICTORS = ("subject_id", "biospecimen_id", "ext_biospecimen_id", "assay_material_id")
 
 
 def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: Sequence[str] = ID_PREDICTORS,
-                       min_support: int = 2, min_confidence: float = 0.5,
+                       min_support: int = 2, min_confidence: float = 0.5, cross_fields: bool = True,
                        config: CatalogConfig = DEFAULT) -> DataFrame:
     """Suggestions for empty target fields: ``key, Annotation, suggested_value, confidence, support, basis``.
 
-    ``targets`` are the categorical fields to fill, ``predictors`` further
-    fields used as evidence (the targets also predict each other).
+    ``targets`` are the categorical fields to fill and ``predictors`` the
+    fields used as evidence besides the targets themselves; with
+    ``cross_fields`` (the default) the targets also predict each other, which
+    covers records whose entities have no other filled record, at the cost of
+    a number of pairs per record that grows with the square of the fields.
     ``support`` is the number of records with the predictor value and a filled
     target; suggestions need ``support >= min_support`` and
     ``confidence >= min_confidence``.
     """
     present = set(records.columns)
     targets = [c for c in dict.fromkeys(targets) if c in present and c != config.key]
-    preds = [c for c in dict.fromkeys(list(predictors) + targets) if c in present and c != config.key]
+    preds = [c for c in dict.fromkeys(list(predictors) + (targets if cross_fields else []))
+             if c in present and c != config.key]
     if not targets or not preds:
         return records.sparkSession.createDataFrame(
             [], f"{config.key} string, Annotation string, suggested_value string, confidence double, "
@@ -70,7 +72,9 @@ def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: S
                      F.col("__support").alias("support"))
              .filter((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)))
 
-    candidates = pairs.filter(F.col("__v").isNull()).join(bounded_broadcast(model), ["__p", "__u", "__c"])
+    # one model row per (predictor value, target); a hot id value on the cell side
+    # is split by adaptive skew handling
+    candidates = pairs.filter(F.col("__v").isNull()).join(model, ["__p", "__u", "__c"])
     best = (candidates.groupBy("__rec", "__c")
             .agg(F.max(F.struct("confidence", "support", "suggested_value", "__p")).alias("__w")))
     return best.select(F.col("__rec").alias(config.key), F.col("__c").alias("Annotation"),
