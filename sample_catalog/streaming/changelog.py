@@ -1,15 +1,18 @@
 """Keyed results maintained from streams, stored as an idempotent changelog.
 
-A streaming job writes each micro-batch's changed rows to
-``<sink>/batch_id=<n>``, overwriting that folder if the batch is replayed
-after a failure, so a restart neither loses nor repeats rows.  The
-checkpoint folder records which input files were consumed and the state of
-stateful aggregations.  The current table is the latest changelog row per key
-(or, for results that merge with ``max``, the ``max`` over all of them).
+A streaming job writes each micro-batch's changed rows to a new folder
+``<sink>/batch_id=<n>/attempt=<id>``; nothing is ever overwritten.  A batch
+replayed after a failure recomputes the same rows (same input files, same
+state version), and readers keep one committed attempt per batch, so a
+restart neither loses nor repeats rows.  The checkpoint folder records which
+input files were consumed and the state of stateful aggregations.  The
+current table is the latest changelog row per key (or, for results that
+merge with ``max``, the ``max`` over all of them).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +34,17 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one attempt of a batch's rows to a folder of its own."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+
+
 def batch_writer(sink: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch to its own changelog folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch(transform(batch, batch_id) if transform else batch, sink, batch_id)
 
     return write
 
@@ -62,15 +70,21 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 
 
 def read_changelog(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
-    """All changelog rows with their ``batch_id``; empty with ``schema`` if nothing was written."""
+    """Changelog rows with their ``batch_id``, one committed attempt per batch.
+
+    Empty with ``schema`` if nothing was written yet.  Uncommitted attempts
+    hold no visible files, so they contribute nothing.
+    """
     from pyspark.sql.utils import AnalysisException
 
     try:
-        return spark.read.parquet(sink)
+        rows = spark.read.parquet(sink)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema + ", batch_id int")
+    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from sample_catalog.functions.ids import format_id
 from sample_catalog.functions.text import as_text, blank_to_null, col, is_blank_key
 from sample_catalog.operators.identifiers import number_in_order
 from sample_catalog.operators.objects import CATALOG_COLUMNS, ORDER, PAYLOAD
-from sample_catalog.streaming.changelog import latest, read_changelog, run_batches, run_stateful
+from sample_catalog.streaming.changelog import latest, read_changelog, run_batches, run_stateful, write_batch
 
 # ---------------------------------------------------------------------------
 # Object catalog
@@ -54,7 +54,7 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = (batch.groupBy("bucket", "key", "etag", "last_modified")
                     .agg(F.max("size").alias("size")))
-        versions.write.mode("overwrite").parquet(f"{sink}/versions/batch_id={batch_id}")
+        write_batch(versions, f"{sink}/versions", batch_id)
         seen = read_changelog(spark, f"{sink}/progress", "newest timestamp").filter(F.col("batch_id") < batch_id)
         horizon = seen.agg(F.max("newest").alias("h")).collect()[0]["h"]
         day = F.to_date("last_modified")
@@ -64,9 +64,8 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
                     .agg(F.count(F.lit(1)).alias("late_rows")))
         else:
             late = spark.createDataFrame([], "bucket string, day date, late_rows long")
-        late.write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
-        (batch.agg(F.max("last_modified").alias("newest"))
-         .write.mode("overwrite").parquet(f"{sink}/progress/batch_id={batch_id}"))
+        write_batch(late, f"{sink}/late", batch_id)
+        write_batch(batch.agg(F.max("last_modified").alias("newest")), f"{sink}/progress", batch_id)
 
     return run_batches(listing, handle, checkpoint, **trigger)
 
@@ -167,8 +166,8 @@ def id_allocation_stream(requests: DataFrame, groups: DataFrame, start: int, sin
         issued = numbered.select("request_id",
                                  format_id(F.col("__n"), config.id_prefix, config.id_digits).alias(config.key),
                                  g, F.col("__n").cast("decimal(38,0)").alias("number"))
-        issued.write.mode("overwrite").parquet(f"{sink}/issued/batch_id={batch_id}")
-        refused.write.mode("overwrite").parquet(f"{sink}/refused/batch_id={batch_id}")
+        write_batch(issued, f"{sink}/issued", batch_id)
+        write_batch(refused, f"{sink}/refused", batch_id)
 
     return run_batches(requests, handle, checkpoint, **trigger)
 

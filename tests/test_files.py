@@ -75,6 +75,12 @@ def test_copy_and_tag(spark):
     assert not out["dst/x/c.txt"]["copied"] and "molecular_id" in out["dst/x/c.txt"]["error"]
     assert not out["dst/x/d.txt"]["copied"] and out["dst/x/d.txt"]["error"]
     assert not os.path.exists(f"{root}/dst/x/e.txt")
+    # a destination holding other content is left as it is
+    _write(f"{root}/dst/y/a.txt", "something else entirely")
+    clash = plan_object_copy(manifest.filter("molecular_id = 'M1'").withColumn("s3DestinationPrefix", F.lit("y/a.txt")))
+    row = copy_and_tag(clash, root).collect()[0]
+    assert not row["copied"] and "exists" in row["error"]
+    assert open(f"{root}/dst/y/a.txt").read() == "something else entirely"
     # a rerun finds the copies in place and reports the same outcome
     again = {r["object"]: r["copied"] for r in copy_and_tag(plan, root).collect()}
     assert again == {k: v["copied"] for k, v in out.items()}
@@ -92,4 +98,3 @@ def test_manifest_without_required_column(spark):
     manifest = spark.createDataFrame([("M1", "b")], "molecular_id string, s3Bucket string")
     with pytest.raises(ValueError):
         plan_object_copy(manifest)
-    assert F is not None

@@ -90,3 +90,15 @@ def test_subject_conflicts_stream_matches_batch(spark):
     want = rows(tuples.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n_tuples"),
                                                  F.sum("count").alias("n_rows")).filter("n_tuples >= 2"))
     assert got == want
+
+
+def test_replayed_batch_counts_once(spark):
+    from sample_catalog.streaming.changelog import read_changelog, write_batch
+
+    sink = os.path.join(tempfile.mkdtemp(prefix="changelog-"), "sink")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    write_batch(rows, sink, 0)
+    write_batch(rows, sink, 0)  # the same batch written again after a restart
+    write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), sink, 1)
+    got = sorted(tuple(r) for r in read_changelog(spark, sink).select("batch_id", "k", "n").collect())
+    assert got == [(0, "a", 1), (0, "b", 2), (1, "a", 5)]
