@@ -98,3 +98,17 @@ def test_manifest_without_required_column(spark):
     manifest = spark.createDataFrame([("M1", "b")], "molecular_id string, s3Bucket string")
     with pytest.raises(ValueError):
         plan_object_copy(manifest)
+
+
+def test_vocabulary_readers(spark):
+    from sample_catalog.sources.vocabulary import read_definitions, read_value_half
+
+    root = tempfile.mkdtemp(prefix="vocab-")
+    _write(f"{root}/defs.csv", 'Annotation,AnnotationDescription,Type,Category,Value,ValueDescription,bioScale,'
+                               'centralDogma,genomeScale,DiseaseSpecific\n'
+                               'sex,"Sex, as recorded ",categorical,Subject,female,,n/a,n/a,n/a,no\n')
+    row = read_definitions(spark, f"{root}/defs.csv").collect()[0]
+    assert row["AnnotationDescription"] == "Sex, as recorded " and row["ValueDescription"] is None
+    _write(f"{root}/values.json", '[{"Annotation": "sex", "Value": "male"}, {"Annotation": null, "Value": "x"}]')
+    rows = read_value_half(spark, f"{root}/values.json", document=True).collect()
+    assert [(r["Annotation"], r["Value"], r["bioScale"]) for r in rows] == [("sex", "male", None), (None, "x", None)]
