@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sample_catalog.config import DEFAULT, CatalogConfig
-from sample_catalog.functions.text import as_text, blank_to_null, col
+from sample_catalog.functions.text import as_text, blank_to_null, col, missing_to_blank
 
 
 def drop_by_affix(df: DataFrame, prefixes: Iterable[str] = (), suffixes: Iterable[str] = ()) -> DataFrame:
@@ -43,6 +43,13 @@ def blanks_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(out)
 
 
+def missing_to_blank_frame(df: DataFrame) -> DataFrame:
+    """Every column as upload text, with null and ``"NA"`` written as ``""`` (one projection)."""
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    return df.select([missing_to_blank(as_text(col(f.name), f.dataType, tz)).alias(f.name)
+                      for f in df.schema.fields])
+
+
 def dictionary_rows(dictionary: DataFrame) -> list[dict]:
     """Collect the field dictionary (a small metadata table) in position order."""
     cols = [c for c in ("position", "field_name", "form_name", "field_annotation") if c in dictionary.columns]

@@ -34,6 +34,21 @@ def _normalise_groups(groups) -> list[str] | None:
     return groups
 
 
+def filter_access_groups(df: DataFrame, groups, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Keep rows of the named access groups (exact text); ``None`` or ``"all"`` keeps every row.
+
+    A named group that no row carries raises ``ValueError``; the check is one
+    small aggregate job over the group column.
+    """
+    wanted = _normalise_groups(groups)
+    if wanted is None:
+        return df
+    kept = df.filter(col(config.group).isin(wanted))
+    row = kept.agg(*[F.count_if(col(config.group) == F.lit(g)).alias(f"g{i}") for i, g in enumerate(wanted)]).collect()[0]
+    _check_groups(wanted, [row[f"g{i}"] for i in range(len(wanted))])
+    return kept
+
+
 def annotate(records: DataFrame, dictionary: DataFrame | None = None, groups=None,
              harmonized_only: bool = False, keep_empty: bool = False,
              config: CatalogConfig = DEFAULT) -> DataFrame:

@@ -108,15 +108,24 @@ def undefined_values(records: DataFrame, definitions: DataFrame, config: Catalog
             .distinct())
 
 
-def undefined_fields(records: DataFrame, definitions: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
-    """Non-categorical record columns with no described definition (schema only).
+def undefined_fields(records: DataFrame, definitions: DataFrame, config: CatalogConfig = DEFAULT,
+                     only_populated: bool = False) -> DataFrame:
+    """Non-categorical record columns with no described definition.
 
     A column qualifies when no definition row names it or some row naming it
     has a null description.  One row per distinct attribute row of the column,
-    or one row of nulls; Value and ValueDescription are ``""``.
+    or one row of nulls; Value and ValueDescription are ``""``.  By default the
+    schema alone decides, so all-null columns count; ``only_populated`` keeps
+    only columns with a non-blank value (one aggregate job).
     """
     spark: SparkSession = records.sparkSession
-    names = spark.createDataFrame([(c,) for c in audit_columns(records, config)], "Annotation string")
+    cols = audit_columns(records, config)
+    if only_populated:
+        from sample_catalog.operators.columns import profile_columns
+
+        prof = profile_columns(records.select([col(c) for c in cols]), ("",))
+        cols = [c for c in cols if prof["nn"][c] > prof["m"][c][""]]
+    names = spark.createDataFrame([(c,) for c in cols], "Annotation string")
     cats = definitions.filter(F.col("Type") == "categorical").select("Annotation").distinct()
     others = names.join(cats, "Annotation", "left_anti")
     flags = (definitions.groupBy("Annotation")

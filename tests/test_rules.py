@@ -216,3 +216,29 @@ def test_chain_roots_match_brute_force(spark):
     df = spark.createDataFrame(pairs, "pair_id long, copy_from string, copy_to string, requested_at long")
     got = {r["molecular_id"]: (r["root"], r["depth"], r["in_cycle"]) for r in chain_roots(df).collect()}
     assert got == brute_chain(pairs)
+
+
+def test_group_filter_and_missing_to_blank(spark):
+    from sample_catalog.operators.columns import missing_to_blank_frame
+    from sample_catalog.operators.extract import filter_access_groups
+
+    df = spark.createDataFrame([("M1", "g", "NA", 3, True), ("M2", "h", None, None, None)],
+                               "molecular_id string, redcap_data_access_group string, a string, n int, f boolean")
+    assert filter_access_groups(df, ["g"]).count() == 1
+    assert filter_access_groups(df, "all").count() == 2
+    with pytest.raises(ValueError):
+        filter_access_groups(df, ["g", "nobody"])
+    rows = [tuple(r) for r in missing_to_blank_frame(df).orderBy("molecular_id").collect()]
+    assert rows == [("M1", "g", "", "3", "TRUE"), ("M2", "h", "", "", "")]
+
+
+def test_undefined_fields_only_populated(spark):
+    from sample_catalog.operators.vocabulary import undefined_fields
+
+    records = spark.createDataFrame([("M1", "", "x")], "molecular_id string, empty_col string, full_col string")
+    definitions = spark.createDataFrame([], "Annotation string, AnnotationDescription string, Type string, "
+                                            "Category string, Value string, ValueDescription string")
+    everything = {r["Annotation"] for r in undefined_fields(records, definitions).collect()}
+    populated = {r["Annotation"] for r in undefined_fields(records, definitions, only_populated=True).collect()}
+    assert everything == {"molecular_id", "empty_col", "full_col"}
+    assert populated == {"molecular_id", "full_col"}
