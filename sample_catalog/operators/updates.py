@@ -184,7 +184,7 @@ def valid_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig
     return cand.join(found.select("pair_id"), "pair_id", "left_semi")
 
 
-def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame, overwrite: bool,
+def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame, overwrite: bool | None,
                      config: CatalogConfig = DEFAULT) -> DataFrame:
     """Copy tagged annotation fields from source to target records, one row per pair and field.
 
@@ -195,8 +195,9 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
     keeps the target's key and group.  ``changed`` compares with the stored
     target value, null differing from text.  All pairs read the same records,
     so copies do not chain.  Only pairs whose ``overwrite`` flag equals
-    ``overwrite`` are processed; validity (both ends are records, the target
-    is in no other pair, known types) is judged over all pairs.
+    ``overwrite`` are processed, or every pair in its own mode when
+    ``overwrite`` is None; validity (both ends are records, the target is in
+    no other pair, known types) is judged over all pairs.
 
     Each pair is exploded into its two ends, which meet the records in a
     single join; the two end rows are folded back per pair.
@@ -208,26 +209,30 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
         if name in present and name not in tag_of and name not in (config.key, config.group):
             tag_of[name] = tag
     fields = [config.key, config.group] + list(tag_of)
-    cand = candidate_copy_pairs(pairs, config).filter(F.col("overwrite") == F.lit(overwrite))
+    cand = candidate_copy_pairs(pairs, config)
+    if overwrite is not None:
+        cand = cand.filter(F.col("overwrite") == F.lit(overwrite))
     slim = records.select(col(config.key).alias("__key"),
                           F.struct(*[blank_to_null(col(c)).alias(c) for c in fields]).alias("__row"))
-    ends = _pair_ends(cand, "copy_to", "annotation_types").join(slim, "__key", "inner")
+    ends = _pair_ends(cand, "copy_to", "annotation_types", "overwrite").join(slim, "__key", "inner")
     per_pair = (ends.groupBy("pair_id", "copy_to")
                 .agg(F.max(F.when(F.col("role") == "s", F.col("__row"))).alias("__s"),
                      F.max(F.when(F.col("role") == "t", F.col("__row"))).alias("__t"),
                      F.max("annotation_types").alias("annotation_types"),
+                     F.max("overwrite").alias("__over"),
                      F.count(F.lit(1)).alias("__ends"))
                 .filter(F.col("__ends") == 2))
+    over = F.lit(overwrite) if overwrite is not None else F.coalesce(F.col("__over"), F.lit(False))
     cells = []
     for c in fields:
         s, t = F.col("__s").getField(c), F.col("__t").getField(c)
         if c == config.key:
             value, wanted = t, F.lit(True)
         elif c == config.group:
-            value, wanted = (t if overwrite else F.coalesce(t, s)), F.lit(True)
+            value, wanted = F.when(over, t).otherwise(F.coalesce(t, s)), F.lit(True)
         else:
             tag = tag_of[c]
-            value = s if overwrite else F.coalesce(t, s)
+            value = F.when(over, s).otherwise(F.coalesce(t, s))
             wanted = F.lit(tag == "id") if tag is not None else F.lit(False)
             if tag is not None and tag != "id":
                 wanted = F.array_contains(F.col("annotation_types"), F.lit(tag))
@@ -239,19 +244,22 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
 
 
 def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
-    """Fold copy results (pair, key, field, value) back into record rows with every column."""
+    """Fold copy results (pair, key, field, value) back into record rows with every column.
+
+    Changed cells are gathered per target into a field-to-value map (at most
+    one entry per record column), which the target row then reads from.
+    """
     changed = cells.filter("changed")
-    fields = [c for c in records.columns if c != config.key]
-    wide = (changed.groupBy(col(config.key))
-            .agg(*[F.max(F.when(F.col("field_name") == c, F.struct(F.lit(True).alias("set"),
-                                                                     F.col("value").alias("v"))))
-                   .alias(f"__p_{c}") for c in fields]))
+    patches = (changed.groupBy(F.col(config.key).alias("__k"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("field_name", "value"))).alias("__m")))
     r = records.alias("r")
-    joined = r.join(wide.withColumnRenamed(config.key, "__k"), F.col(f"r.{config.key}") == F.col("__k"), "inner")
+    joined = r.join(patches, F.col(f"r.{config.key}") == F.col("__k"), "inner")
     out = [F.col(f"r.{config.key}").alias(config.key)]
-    for c in fields:
-        p = F.col(f"`__p_{c}`")
-        out.append(F.when(p.isNotNull(), p.getField("v")).otherwise(F.col(f"r.`{c}`")).alias(c))
+    for c in records.columns:
+        if c == config.key:
+            continue
+        out.append(F.when(F.map_contains_key("__m", F.lit(c)), F.col("__m")[c])
+                   .otherwise(F.col(f"r.`{c}`")).alias(c))
     return joined.select(out)
 
 

@@ -34,8 +34,7 @@ def publish_copies(spark: SparkSession, root: str, out: str, name: str | None =
     records = read_records(spark, table_path(root, "records"))
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = read_dictionary(spark, table_path(root, "dictionary"))
-    cells = updates.copy_annotations(records, pairs, dictionary, overwrite=False).unionByName(
-        updates.copy_annotations(records, pairs, dictionary, overwrite=True))
+    cells = updates.copy_annotations(records, pairs, dictionary, overwrite=None)
     patched = updates.copy_patch(records, cells)
     merged = records.join(patched.select("molecular_id"), "molecular_id", "left_anti").unionByName(patched)
     return write_snapshot(merged, f"{out}/records", name)

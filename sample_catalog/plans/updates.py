@@ -85,6 +85,5 @@ def copy_patched_records(spark: SparkSession, root: str) -> DataFrame:
     records = _records(spark, root)
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = _dictionary(spark, root)
-    cells = ops.copy_annotations(records, pairs, dictionary, overwrite=False).unionByName(
-        ops.copy_annotations(records, pairs, dictionary, overwrite=True))
+    cells = ops.copy_annotations(records, pairs, dictionary, overwrite=None)
     return ops.copy_patch(records, cells)
