@@ -212,3 +212,47 @@ def top_values(records: DataFrame, definitions: DataFrame, k: int = 5, buckets:
     final = Window.partitionBy("Annotation").orderBy(*order)
     return (counts.withColumn("__r", F.row_number().over(local)).filter(F.col("__r") <= k)
             .withColumn("__r", F.row_number().over(final)).filter(F.col("__r") <= k).drop("__r"))
+
+
+def _described(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], description: str) -> DataFrame:
+    """Per key: the sorted distinct attribute tuples and the sorted distinct descriptions."""
+    rows = df.select(*keys, *attrs).distinct()
+    return rows.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*attrs))).alias("__attrs"),
+        F.sort_array(F.collect_set(description)).alias("__desc"))
+
+
+def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two vocabulary releases (both in the merged ten-column form).
+
+    Annotation level: keyed by Annotation, comparing the distinct
+    (AnnotationDescription, Type, Category) tuples.  Value level: keyed by
+    (Annotation, Value) for non-null values, comparing the distinct
+    (ValueDescription, bioScale, centralDogma, genomeScale, DiseaseSpecific)
+    tuples.  One row per key that was added, removed or changed:
+    ``level, Annotation, Value, change, old_descriptions, new_descriptions``.
+    Rows with a null Annotation are not compared.
+    """
+    levels = [("annotation", ["Annotation"], ["AnnotationDescription", "Type", "Category"],
+               "AnnotationDescription"),
+              ("value", ["Annotation", "Value"], ["ValueDescription", "bioScale", "centralDogma", "genomeScale",
+                                                   "DiseaseSpecific"], "ValueDescription")]
+    parts = []
+    for level, keys, attrs, desc in levels:
+        o = old.filter(F.col("Annotation").isNotNull())
+        n = new.filter(F.col("Annotation").isNotNull())
+        if "Value" in keys:
+            o, n = o.filter(F.col("Value").isNotNull()), n.filter(F.col("Value").isNotNull())
+        a = _described(o, keys, attrs, desc).select(*keys, F.col("__attrs").alias("__oa"),
+                                                    F.col("__desc").alias("old_descriptions"))
+        b = _described(n, keys, attrs, desc).select(*keys, F.col("__attrs").alias("__na"),
+                                                    F.col("__desc").alias("new_descriptions"))
+        j = a.join(b, keys, "full_outer")
+        change = (F.when(F.col("__oa").isNull(), F.lit("added"))
+                  .when(F.col("__na").isNull(), F.lit("removed"))
+                  .when(F.col("__oa") != F.col("__na"), F.lit("changed")))
+        value = F.col("Value") if "Value" in keys else F.lit(None).cast("string")
+        parts.append(j.select(F.lit(level).alias("level"), "Annotation", value.alias("Value"),
+                              change.alias("change"), "old_descriptions", "new_descriptions")
+                     .filter(F.col("change").isNotNull()))
+    return parts[0].unionByName(parts[1])

@@ -70,3 +70,9 @@ def impute_missing_annotations(spark: SparkSession, root: str) -> DataFrame:
     present = set(records.columns)
     targets = [c for c in ops.categorical_names(_definitions(spark, root)) if c in present]
     return impute_categorical(records, targets)
+
+
+def vocabulary_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Annotations and values added, removed or redescribed by the newer vocabulary release."""
+    new = ops.merge_definitions(read_table(spark, root, "vocab_annotations"), read_table(spark, root, "vocab_values"))
+    return ops.release_diff(_definitions(spark, root), new)
