@@ -8,6 +8,7 @@ from sample_catalog.functions.text import (
     quote_name,
 )
 from sample_catalog.functions.ids import format_id, id_number
+from sample_catalog.functions.time import utc_date
 
 __all__ = [
     "as_text",
@@ -17,4 +18,5 @@ __all__ = [
     "is_blank_key",
     "missing_to_blank",
     "quote_name",
+    "utc_date",
 ]

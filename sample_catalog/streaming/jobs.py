@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.ids import format_id
+from sample_catalog.functions.time import utc_date
 from sample_catalog.functions.text import as_text, blank_to_null, col, is_blank_key
 from sample_catalog.operators.identifiers import number_in_order
 from sample_catalog.operators.objects import CATALOG_COLUMNS, ORDER, PAYLOAD
@@ -57,7 +58,7 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
         write_batch(versions, f"{sink}/versions", batch_id)
         seen = read_changelog(spark, f"{sink}/progress", "newest timestamp").filter(F.col("batch_id") < batch_id)
         horizon = seen.agg(F.max("newest").alias("h")).collect()[0]["h"]
-        day = F.to_date("last_modified")
+        day = utc_date(F.col("last_modified"), spark)
         if horizon is not None:
             closed = F.date_sub(F.to_date(F.lit(horizon)), lateness_days)
             late = (batch.filter(day < closed).groupBy("bucket", day.alias("day"))
@@ -74,7 +75,7 @@ def daily_bytes(spark: SparkSession, sink: str) -> DataFrame:
     """New versions and bytes per (bucket, UTC day of last_modified) from the version log."""
     versions = (read_changelog(spark, f"{sink}/versions")
                 .groupBy("bucket", "key", "etag", "last_modified").agg(F.max("size").alias("size")))
-    return (versions.groupBy("bucket", F.to_date("last_modified").alias("day"))
+    return (versions.groupBy("bucket", utc_date(F.col("last_modified"), spark).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_versions"), F.sum("size").alias("total_size")))
 
 

@@ -242,3 +242,17 @@ def test_undefined_fields_only_populated(spark):
     populated = {r["Annotation"] for r in undefined_fields(records, definitions, only_populated=True).collect()}
     assert everything == {"molecular_id", "empty_col", "full_col"}
     assert populated == {"molecular_id", "full_col"}
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from sample_catalog.functions.time import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert str(df.select(utc_date(F.col("ts"), spark)).first()[0]) == "2024-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
