@@ -159,10 +159,6 @@ def profile_columns(df: DataFrame, values: Sequence[str] = (), extra: dict | Non
     return out
 
 
-def _all_zero_or_empty(nn: int, m: dict) -> bool:
-    return nn == 0 or m.get("0", -1) == nn
-
-
 def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ("molecular_id",), zero: str = "0",
                        profile: dict | None = None) -> DataFrame:
     """Drop columns with no non-null value or whose every non-null value is ``zero``.

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import as_text, blank_to_null, col, is_blank_key

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import vocabulary as ops
-from sample_catalog.operators.columns import blanks_to_null
 from sample_catalog.sources.tables import read_records, read_table, table_path
 
 
