@@ -16,13 +16,22 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared work folder of the session.
 
     It is ``spark.checkpoint.dir``; the SparkContext checkpoint folder is set to
-    it if not set yet, so ``DataFrame.checkpoint()`` writes there too.
+    it if not set yet, so ``DataFrame.checkpoint()`` writes there too.  Only a
+    local-mode session without the setting gets a fresh temporary folder; a
+    cluster session without it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
+            )
+        # one machine runs every task, so a fresh local folder is shared by all of them
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="sample-catalog-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
