@@ -12,18 +12,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared work folder of the session.
 
     It is ``spark.checkpoint.dir``; the SparkContext checkpoint folder is set to
     it if not set yet, so ``DataFrame.checkpoint()`` writes there too.  Only a
-    local-mode session without the setting gets a fresh temporary folder; a
-    cluster session without it is an error.
+    local-mode session without the setting gets a fresh temporary folder (kept
+    for the application); a cluster session without it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_WORK.get(sc.applicationId)
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
             )
@@ -31,8 +34,7 @@ def work_dir(spark: SparkSession) -> str:
         import tempfile
 
         path = tempfile.mkdtemp(prefix="sample-catalog-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    sc = spark.sparkContext
+        _LOCAL_WORK[sc.applicationId] = path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -66,7 +68,7 @@ def local_session(master: str = "local[8]", partitions: int = 8, checkpoint_dir:
     )
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        _LOCAL_WORK.setdefault(spark.sparkContext.applicationId, checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
