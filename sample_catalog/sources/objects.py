@@ -3,9 +3,9 @@
 Listing files are named ``tg/apptags/<bucket>-<prefix>-listing.csv`` and
 summary files live under ``tg/apptags/summary/``.  Files written at
 different times have different headers, and Spark's multi-file CSV read maps
-columns by position, so the readers first read each file's header line (file
-metadata, one short read per file on the driver), read each group of files
-sharing a header in one scan, and stack the groups by column name.  A file
+columns by position, so the readers first read each file's header line (one
+short read per file, on executors when there are many files), read each group
+of files sharing a header in one scan, and stack the groups by column name.  A file
 may also be a folder of part files, as Spark's own CSV writer produces.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import fnmatch
 import io
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,10 @@ def find_files(root: str, folder: str, pattern: str) -> list[tuple[str, str]]:
 def read_header(root: str, path: str) -> tuple[str, ...]:
     """Column names on the first line of a CSV file."""
     fs, _ = _filesystem(root)
+    return _first_line_names(fs, path)
+
+
+def _first_line_names(fs, path: str) -> tuple[str, ...]:
     with fs.open_input_stream(path) as f:
         chunk = b""
         while b"\n" not in chunk:
@@ -94,30 +99,57 @@ def read_header(root: str, path: str) -> tuple[str, ...]:
                 break
             chunk += more
     line = chunk.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
-    return tuple(next(csv.reader(io.StringIO(line))))
+    return tuple(next(csv.reader(io.StringIO(line)), []))
+
+
+# Above this many files the header lines are read by executors instead of the driver.
+DRIVER_HEADER_LIMIT = 64
+
+
+def read_headers(spark: SparkSession, root: str, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Header of every file: on the driver for a few files, else one short read per file on executors."""
+    if len(paths) <= DRIVER_HEADER_LIMIT:
+        fs, _ = _filesystem(root)
+        return {p: _first_line_names(fs, p) for p in paths}
+    from sample_catalog.session import ship_package
+
+    ship_package(spark)
+
+    def heads(batches):
+        import pandas as pd
+
+        from sample_catalog.sources.objects import _filesystem, _first_line_names
+
+        fs, _ = _filesystem(root)
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"],
+                                "header": [list(_first_line_names(fs, p)) for p in pdf["path"]]})
+
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    n = max(1, min(len(paths) // 16, spark.sparkContext.defaultParallelism * 4))
+    rows = files.repartition(n).mapInPandas(heads, "path string, header array<string>").collect()
+    return {r["path"]: tuple(r["header"]) for r in rows}
 
 
 def read_csv_aligned(spark: SparkSession, root: str, files: list[tuple[str, str]], source_column: str,
-                     types: dict[str, str], columns: tuple[str, ...]) -> DataFrame:
+                     types: dict[str, str], columns: tuple[str, ...], folder: str = "") -> DataFrame:
     """Read CSV files with differing headers and stack them by column name.
 
-    ``source_column`` records each row's logical file (relative to ``root``);
-    ``types`` converts stored text to typed columns; ``columns`` fixes the
-    output order, with columns no file has filled with nulls.
+    ``source_column`` records each row's logical file (``folder/<name>``,
+    relative to ``root``, taken from the path of the file read); ``types``
+    converts stored text to typed columns; ``columns`` fixes the output order,
+    with columns no file has filled with nulls.
     """
-    groups: dict[tuple[str, ...], list[tuple[str, str]]] = {}
-    for logical, path in files:
-        groups.setdefault(read_header(root, path), []).append((logical, path))
+    headers = read_headers(spark, root, [p for _, p in files])
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for _, path in files:
+        groups.setdefault(headers[path], []).append(path)
+    logical = r".*(" + re.escape(folder.strip("/")) + r"/[^/]+)" if folder else r".*/([^/]+)$"
     frames = []
     for header, members in groups.items():
         schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        paths = [_uri(root, p) for _, p in members]
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(paths)
-        mapping = F.create_map(*[x for logical, p in members for x in (F.lit(_uri(root, p)), F.lit(logical))])
-        df = df.withColumn("__file", F.col("_metadata.file_path"))
-        df = df.withColumn(source_column, F.coalesce(mapping[F.col("__file")],
-                                                     mapping[F.regexp_replace("__file", "^file:", "")]))
-        frames.append(df.drop("__file"))
+        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv([_uri(root, p) for p in members])
+        frames.append(df.withColumn(source_column, F.regexp_extract(F.col("_metadata.file_path"), logical, 1)))
     if not frames:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         stacked = spark.createDataFrame([], schema)
@@ -145,7 +177,7 @@ def read_object_listing(spark: SparkSession, root: str, bucket: str | None = Non
         raise ValueError("name a bucket or ask for all buckets")
     name = f"*-{prefix}-listing.csv" if all_buckets else f"{bucket}-{prefix}-listing.csv"
     files = find_files(root, "tg/apptags", name)
-    return read_csv_aligned(spark, root, files, "listing_file", LISTING_TYPES, LISTING_COLUMNS)
+    return read_csv_aligned(spark, root, files, "listing_file", LISTING_TYPES, LISTING_COLUMNS, "tg/apptags")
 
 
 def read_object_summary(spark: SparkSession, root: str, bucket: str | None = None, prefix: str = "tg",
@@ -155,4 +187,5 @@ def read_object_summary(spark: SparkSession, root: str, bucket: str | None = Non
         raise ValueError("name a bucket or ask for all buckets")
     name = "*.csv" if all_buckets else f"{bucket}-{prefix}-summary*.csv"
     files = find_files(root, "tg/apptags/summary", name)
-    return read_csv_aligned(spark, root, files, "summary_file", SUMMARY_TYPES, SUMMARY_COLUMNS)
+    return read_csv_aligned(spark, root, files, "summary_file", SUMMARY_TYPES, SUMMARY_COLUMNS,
+                            "tg/apptags/summary")
