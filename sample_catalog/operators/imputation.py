@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import blank_to_null, col
+from sample_catalog.operators.partitioning import spread
 
 # Id columns used as predictors besides the categorical fields themselves.
 ID_PREDICTORS = ("subject_id", "biospecimen_id", "ext_biospecimen_id", "assay_material_id")
@@ -54,7 +55,7 @@ def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: S
     evidence = F.filter(F.array(*[F.struct(F.lit(p).alias("p"), blank_to_null(col(p)).alias("u")) for p in preds]),
                         lambda x: x["u"].isNotNull())
     cells = F.array(*[F.struct(F.lit(c).alias("c"), blank_to_null(col(c)).alias("v")) for c in targets])
-    pairs = (records.select(col(config.key).alias("__rec"), evidence.alias("__ev"), cells.alias("__cells"))
+    pairs = (spread(records).select(col(config.key).alias("__rec"), evidence.alias("__ev"), cells.alias("__cells"))
              .select("__rec", F.explode("__ev").alias("__e"), "__cells")
              .select("__rec", F.col("__e.p").alias("__p"), F.col("__e.u").alias("__u"),
                      F.explode("__cells").alias("__t"))

@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the cluster's cores when it has fewer partitions than cores.
+
+    Used before operators that multiply rows many times (one row per pair of
+    fields), so the expanded rows and their partial aggregation run on every
+    core.  A frame that already has enough partitions is returned unchanged,
+    with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
