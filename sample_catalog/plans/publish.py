@@ -40,9 +40,16 @@ def publish_copies(spark: SparkSession, root: str, out: str, name: str | None =
     return write_snapshot(merged, f"{out}/records", name)
 
 
-def publish_extract(spark: SparkSession, root: str, out: str, name: str | None = None) -> str:
-    """Write the standard cleaned extract as a snapshot table."""
-    return write_snapshot(annotate(read_records(spark, table_path(root, "records"))), f"{out}/extract", name)
+def publish_extract(spark: SparkSession, root: str, out: str, name: str | None = None, groups=None,
+                    harmonized_only: bool = False, keep_empty: bool = False) -> str:
+    """Write a cleaned extract (all groups or some, optionally harmonized) as a snapshot table.
+
+    A named group that no record carries fails the job before anything is written.
+    """
+    dictionary = read_dictionary(spark, table_path(root, "dictionary")) if harmonized_only else None
+    extract = annotate(read_records(spark, table_path(root, "records")), dictionary, groups=groups,
+                       harmonized_only=harmonized_only, keep_empty=keep_empty)
+    return write_snapshot(extract, f"{out}/extract", name)
 
 
 def publish_catalog(spark: SparkSession, root: str, out: str, name: str | None = None) -> str:

@@ -92,3 +92,14 @@ def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
     best = changelog.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__w"))
     return best.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in values])
+
+
+def compact(table: DataFrame, base: str, name: str | None = None) -> str:
+    """Write the current table derived from a changelog as a snapshot, for fast reads.
+
+    The changelog stays as it is; readers switch to the newest snapshot and
+    the stream keeps appending.
+    """
+    from sample_catalog.sources.snapshots import write_snapshot
+
+    return write_snapshot(table, base, name)

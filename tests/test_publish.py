@@ -55,3 +55,28 @@ def test_other_publishers(spark):
     back = spark.read.option("header", True).csv(csv)
     assert back.columns[0] == "molecular_id"
     assert back.count() == spark.read.parquet(f"{folder}/submissions.parquet").count()
+
+
+def test_group_extract_fails_before_writing(spark):
+    out = tempfile.mkdtemp(prefix="publish-")
+    folder = table_dir("sf0.001")
+    with pytest.raises(ValueError):
+        publish.publish_extract(spark, folder, out, name="g", groups="no such group")
+    assert latest_snapshot(f"{out}/extract") is None
+    group = spark.read.parquet(f"{folder}/records.parquet").select("redcap_data_access_group").first()[0]
+    path = publish.publish_extract(spark, folder, out, name="h", groups=[group], harmonized_only=True)
+    assert spark.read.parquet(path).columns[:2] == ["molecular_id", "redcap_data_access_group"]
+
+
+def test_stream_catalog_compacts_to_a_snapshot(spark):
+    from sample_catalog.operators.objects import catalog_table
+    from sample_catalog.streaming import jobs
+    from sample_catalog.streaming.changelog import compact, table_stream
+
+    work = tempfile.mkdtemp(prefix="compact-")
+    folder = table_dir("sf0.001")
+    jobs.listing_catalog_stream(table_stream(spark, folder, "object_listing"), f"{work}/sink",
+                                f"{work}/ckpt").awaitTermination()
+    path = compact(jobs.listing_catalog(spark, f"{work}/sink"), f"{work}/catalog", name="1")
+    want = catalog_table(spark.read.parquet(f"{folder}/object_listing.parquet")).drop("n_versions")
+    assert spark.read.parquet(path).count() == want.count()
