@@ -256,3 +256,11 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(df.select(utc_date(F.col("ts"), spark)).first()[0]) == "2024-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_null_keys_conflicting_keep_the_key_column(spark):
+    rows = [("M1", "g", None, "a"), ("M2", "g", None, "b"), ("M3", "g", "S1", "a")]
+    records = records_frame(spark, rows, SUBJECT_COLS)
+    out = validate_dataset(records, dictionary_frame(spark), "subject_id")
+    assert "subject_id" in out.columns
+    assert sorted(r["molecular_id"] for r in out.collect()) == ["M1", "M2"]
