@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sample_catalog.config import DEFAULT
 from sample_catalog.operators.identifiers import max_key_number
+from sample_catalog.operators.joins import bounded_broadcast
 from sample_catalog.operators.updates import patched_columns, upsert
 from sample_catalog.session import work_dir
 from sample_catalog.sources.tables import read_dictionary, read_records, table_path
@@ -68,6 +69,6 @@ def stream_id_allocation(spark: SparkSession, root: str) -> DataFrame:
     start = max_key_number(records)
     g = F.col(DEFAULT.group)
     groups = records.select(g.alias("__g")).filter(F.col("__g").isNotNull() & (F.col("__g") != "")).distinct()
-    groups = groups.checkpoint(eager=True)
+    groups = bounded_broadcast(groups.checkpoint(eager=True))
     jobs.id_allocation_stream(table_stream(spark, root, "id_requests"), groups, start, sink, ckpt).awaitTermination()
     return jobs.issued_ids(spark, sink)

@@ -144,7 +144,8 @@ def id_allocation_stream(requests: DataFrame, groups: DataFrame, start: int, sin
                          config: CatalogConfig = DEFAULT, **trigger) -> StreamingQuery:
     """Serve id requests exactly once with numbers above ``start``.
 
-    ``groups`` holds the known access groups (one column ``__g``).  Each batch
+    ``groups`` holds the known access groups (one column ``__g``), broadcast by
+    the caller when its size is proven small.  Each batch
     skips requests served by earlier batches, numbers the rest in
     ``request_id`` order after the largest number issued so far, and writes
     them (the stub records) and the refused requests to its own folders.  A
@@ -159,8 +160,8 @@ def id_allocation_stream(requests: DataFrame, groups: DataFrame, start: int, sin
         base = max(int(top), start) if top is not None else start
         fresh = batch.dropDuplicates(["request_id"]).join(served.select("request_id"), "request_id", "left_anti")
         g = col(config.group)
-        known = fresh.join(F.broadcast(groups), g == F.col("__g"), "left_semi")
-        refused = (fresh.join(F.broadcast(groups), g == F.col("__g"), "left_anti")
+        known = fresh.join(groups, g == F.col("__g"), "left_semi")
+        refused = (fresh.join(groups, g == F.col("__g"), "left_anti")
                    .withColumn("reason", F.when(g.isNull() | (g == ""), F.lit("missing_group"))
                                .otherwise(F.lit("unknown_group"))))
         numbered = number_in_order(known.select("request_id", g), "request_id", base)

@@ -61,7 +61,7 @@ def test_id_allocation_serves_each_request_once(spark):
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
     pieces = _split(spark, requests, work, "id_requests", 4, seed=3)
-    groups = spark.createDataFrame([("g",), ("h",)], "__g string")
+    groups = F.broadcast(spark.createDataFrame([("g",), ("h",)], "__g string"))
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
     _publish(pieces[:2])
     jobs.id_allocation_stream(table_stream(spark, inbox, "id_requests", 1), groups, 5, sink, ckpt).awaitTermination()
