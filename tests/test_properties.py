@@ -73,3 +73,17 @@ def test_fill_never_changes_a_filled_value(spark, values):
     for r in joined.filter(F.col("field_name").isin("priority", "study_name")).collect():
         before = r["priority"] if r["field_name"] == "priority" else r["study_name"]
         assert before in (None, "")
+
+
+def test_upsert_is_idempotent(spark):
+    from sample_catalog.operators.updates import upsert_uploads
+    from sample_catalog.sources.tables import read_dictionary, read_records, read_table
+    from tests.support import table_dir
+
+    folder = table_dir("odd")
+    records = read_records(spark, f"{folder}/records.parquet")
+    uploads = read_table(spark, folder, "submissions")
+    dictionary = read_dictionary(spark, f"{folder}/dictionary.parquet")
+    once = upsert_uploads(records, uploads, dictionary)
+    twice = upsert_uploads(once, uploads, dictionary)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
