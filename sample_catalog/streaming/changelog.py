@@ -34,6 +34,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving under ``path``, oldest first (partition folders allowed)."""
+    reader = spark.readStream.schema(schema).option("basePath", path)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one attempt of a batch's rows to a folder of its own."""
     attempt = uuid.uuid4().hex

@@ -60,7 +60,7 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
         horizon = seen.agg(F.max("newest").alias("h")).collect()[0]["h"]
         day = utc_date(F.col("last_modified"), spark)
         if horizon is not None:
-            closed = F.date_sub(F.to_date(F.lit(horizon)), lateness_days)
+            closed = F.date_sub(utc_date(F.lit(horizon), spark), lateness_days)
             late = (batch.filter(day < closed).groupBy("bucket", day.alias("day"))
                     .agg(F.count(F.lit(1)).alias("late_rows")))
         else:
