@@ -53,6 +53,14 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
     spark = listing.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds three outputs, so it is read once and kept for this handler
+        batch = batch.persist()
+        try:
+            _daily_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _daily_batch(batch: DataFrame, batch_id: int) -> None:
         versions = (batch.groupBy("bucket", "key", "etag", "last_modified")
                     .agg(F.max("size").alias("size")))
         write_batch(versions, f"{sink}/versions", batch_id)
