@@ -18,6 +18,7 @@ def _write(path, text):
 
 def test_listing_files_align_by_name(spark):
     root = tempfile.mkdtemp(prefix="listing-")
+    # listing rows made up for the test, with a quoted key, a blank tag and padded text
     _write(f"{root}/tg/apptags/b1-tg-listing.csv",
            'bucket,key,size,last_modified,etag,storage_class,molecular_id,stage,omics_type,listed_at\n'
            '"b1","a/x.bam","10","2024-01-02T03:04:05.123456Z","e1","STANDARD","M1","raw"," RNA ",'
@@ -55,6 +56,7 @@ def test_summary_files(spark):
 
 def test_copy_and_tag(spark):
     root = tempfile.mkdtemp(prefix="buckets-")
+    # objects and manifest rows made up for the test
     _write(f"{root}/src/a.txt", "alpha")
     _write(f"{root}/src/b.txt", "bravo!")
     manifest = spark.createDataFrame(

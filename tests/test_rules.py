@@ -65,6 +65,7 @@ def dictionary_frame(spark):
     return spark.createDataFrame(rows, "position int, field_name string, form_name string, field_annotation string")
 
 
+# records made up for the test: clean, conflicting, null-against-value and null-key subjects
 SUBJECT_ROWS = [
     ("M1", "g", "S1", "a"), ("M2", "g", "S1", "a"),
     ("M3", "g", "S2", "a"), ("M4", "g", "S2", "a"), ("M5", "g", "S2", "b"),
