@@ -174,11 +174,13 @@ def candidate_copy_pairs(pairs: DataFrame, config: CatalogConfig = DEFAULT) -> D
 def valid_copy_pairs(pairs: DataFrame, records: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
     """Pairs whose source and target each name one record, whose target is unique and types known.
 
-    Both ends are matched to the record keys in one join of the exploded ends.
+    Both ends are matched to the record keys in one join of the exploded ends;
+    a pair is kept when exactly two record rows answer it (one per end), so a
+    key stored twice invalidates the pair.
     """
     cand = candidate_copy_pairs(pairs, config)
     keys = records.select(col(config.key).alias("__key"))
-    found = (_pair_ends(cand).join(keys, "__key", "left_semi")
+    found = (_pair_ends(cand).join(keys, "__key", "inner")
              .groupBy("pair_id").agg(F.count(F.lit(1)).alias("__ends")).filter("__ends = 2"))
     return cand.join(found.select("pair_id"), "pair_id", "left_semi")
 

@@ -265,3 +265,13 @@ def test_only_null_keys_conflicting_keep_the_key_column(spark):
     out = validate_dataset(records, dictionary_frame(spark), "subject_id")
     assert "subject_id" in out.columns
     assert sorted(r["molecular_id"] for r in out.collect()) == ["M1", "M2"]
+
+
+def test_valid_pairs_need_exactly_one_record_per_end(spark):
+    from sample_catalog.operators.updates import valid_copy_pairs
+
+    records = spark.createDataFrame([("M1",), ("M2",), ("M3",), ("M3",), ("M5",)], "molecular_id string")
+    pairs = spark.createDataFrame([(1, "M1", "M2", ["study"]), (2, "M1", "M3", ["study"]),
+                                   (3, "M5", "M5", []), (4, "M9", "M1", ["study"]), (5, "M2", "M1", ["x"])],
+                                  "pair_id long, copy_from string, copy_to string, annotation_types array<string>")
+    assert sorted(r["pair_id"] for r in valid_copy_pairs(pairs, records).collect()) == [1, 3]
