@@ -48,9 +48,12 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
 
     A day closes once the stream has seen a modification more than
     ``lateness_days`` days later.  Each batch writes its versions (largest size
-    per version), its newest modification time and its late-row counts.
+    per version), its newest modification time and its late-row counts.  The
+    newest time seen so far is kept between batches; after a restart it is
+    read back from the progress log of the earlier batches.
     """
     spark = listing.sparkSession
+    seen = {"next": None, "newest": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # the batch feeds three outputs, so it is read once and kept for this handler
@@ -64,8 +67,11 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
         versions = (batch.groupBy("bucket", "key", "etag", "last_modified")
                     .agg(F.max("size").alias("size")))
         write_batch(versions, f"{sink}/versions", batch_id)
-        seen = read_changelog(spark, f"{sink}/progress", "newest timestamp").filter(F.col("batch_id") < batch_id)
-        horizon = seen.agg(F.max("newest").alias("h")).collect()[0]["h"]
+        if seen["next"] == batch_id:
+            horizon = seen["newest"]
+        else:
+            earlier = read_changelog(spark, f"{sink}/progress", "newest timestamp").filter(F.col("batch_id") < batch_id)
+            horizon = earlier.agg(F.max("newest").alias("h")).collect()[0]["h"]
         day = utc_date(F.col("last_modified"), spark)
         if horizon is not None:
             closed = F.date_sub(utc_date(F.lit(horizon), spark), lateness_days)
@@ -74,7 +80,10 @@ def daily_bytes_stream(listing: DataFrame, sink: str, checkpoint: str, lateness_
         else:
             late = spark.createDataFrame([], "bucket string, day date, late_rows long")
         write_batch(late, f"{sink}/late", batch_id)
-        write_batch(batch.agg(F.max("last_modified").alias("newest")), f"{sink}/progress", batch_id)
+        newest = batch.agg(F.max("last_modified").alias("newest")).collect()[0]["newest"]
+        write_batch(spark.createDataFrame([(newest,)], "newest timestamp"), f"{sink}/progress", batch_id)
+        known = [t for t in (horizon, newest) if t is not None]
+        seen["next"], seen["newest"] = batch_id + 1, (max(known) if known else None)
 
     return run_batches(listing, handle, checkpoint, **trigger)
 

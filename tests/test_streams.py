@@ -102,3 +102,30 @@ def test_replayed_batch_counts_once(spark):
     write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), sink, 1)
     got = sorted(tuple(r) for r in read_changelog(spark, sink).select("batch_id", "k", "n").collect())
     assert got == [(0, "a", 1), (0, "b", 2), (1, "a", 5)]
+
+
+def test_late_rows_survive_a_restart(spark):
+    listing = spark.read.parquet(f"{table_dir('odd')}/object_listing.parquet")
+    year = F.date_format("listed_at", "yyyy")
+    years = sorted(r[0] for r in listing.select(year.alias("y")).distinct().collect())
+
+    def run(split):
+        work = tempfile.mkdtemp(prefix="late-test-")
+        inbox, sink, ckpt = (os.path.join(work, n) for n in ("inbox", "sink", "ckpt"))
+        parts = []
+        for y in years:
+            staged = os.path.join(work, "staging", y)
+            listing.filter(year == y).coalesce(1).write.parquet(staged)
+            name = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+            parts.append((os.path.join(staged, name), os.path.join(inbox, f"object_listing-{y}.parquet")))
+        os.makedirs(inbox)
+        for chunk in (parts[:split], parts[split:]) if split else (parts,):
+            _publish(chunk)
+            stream = table_stream(spark, inbox, "object_listing", max_files_per_trigger=1)
+            jobs.daily_bytes_stream(stream, sink, ckpt).awaitTermination()
+        return rows(jobs.late_rows(spark, sink)), rows(jobs.daily_bytes(spark, sink))
+
+    straight = run(0)
+    restarted = run(len(years) // 2)
+    assert straight == restarted
+    assert straight[0]
