@@ -1,0 +1 @@
+"""Readers and writers: record tables, dictionary, vocabulary, object listing files, snapshots."""

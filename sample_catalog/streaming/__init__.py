@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep catalog results current as files arrive."""
