@@ -21,22 +21,22 @@ def field_fill_rates(records: DataFrame, columns: Sequence[str] | None = None,
                      config: CatalogConfig = DEFAULT) -> DataFrame:
     """Per column: all records, filled (non-blank) values, distinct values and the fill rate.
 
-    Values are melted and counted per (column, value) with partial
-    aggregation, then per column; the record count is one metadata-level job.
+    Values are melted and counted per (column, value), nulls included, with
+    partial aggregation; the per-column totals then give the record count,
+    the filled count and the number of distinct filled values in one pass.
     """
     cols = list(columns) if columns is not None else profiled_columns(records, config)
-    n = records.count()
-    per_value = (melt(records, cols, "field_name", "value").filter(F.col("value").isNotNull())
+    per_value = (melt(records, cols, "field_name", "value")
                  .groupBy("field_name", "value").agg(F.count(F.lit(1)).alias("__c")))
-    per_field = per_value.groupBy("field_name").agg(F.sum("__c").alias("n_filled"),
-                                                     F.count(F.lit(1)).alias("n_distinct"))
+    per_field = (per_value.groupBy("field_name")
+                 .agg(F.sum("__c").alias("n_records"),
+                      F.sum(F.when(F.col("value").isNotNull(), F.col("__c")).otherwise(0)).alias("n_filled"),
+                      F.count("value").alias("n_distinct")))
+    # every column gets a row, also when the table is empty
     names = records.sparkSession.createDataFrame([(c,) for c in cols], "field_name string")
-    return (names.join(per_field, "field_name", "left")
-            .select("field_name", F.lit(n).cast("long").alias("n_records"),
-                    F.coalesce("n_filled", F.lit(0)).cast("long").alias("n_filled"),
-                    F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-                    (F.coalesce("n_filled", F.lit(0)) / F.lit(float(n)) if n else F.lit(None).cast("double"))
-                    .alias("fill_rate")))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_records", "n_filled", "n_distinct")]
+    return (names.join(per_field, "field_name", "left").select("field_name", *counts)
+            .withColumn("fill_rate", F.col("n_filled") / F.nullif(F.col("n_records"), F.lit(0))))
 
 
 def approx_distinct_values(records: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14,

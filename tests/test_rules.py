@@ -275,3 +275,10 @@ def test_valid_pairs_need_exactly_one_record_per_end(spark):
                                    (3, "M5", "M5", []), (4, "M9", "M1", ["study"]), (5, "M2", "M1", ["x"])],
                                   "pair_id long, copy_from string, copy_to string, annotation_types array<string>")
     assert sorted(r["pair_id"] for r in valid_copy_pairs(pairs, records).collect()) == [1, 3]
+
+
+def test_fill_rates_of_an_empty_table(spark):
+    from sample_catalog.operators.profiling import field_fill_rates
+
+    out = {r["field_name"]: tuple(r) for r in field_fill_rates(spark.createDataFrame([], "a string, b string")).collect()}
+    assert out == {"a": ("a", 0, 0, 0, None), "b": ("b", 0, 0, 0, None)}
