@@ -183,13 +183,19 @@ def case_variant_values(records: DataFrame, definitions: DataFrame, config: Cata
             .select("Annotation", "Value", "defined_value", "n_records"))
 
 
-def value_frequencies(records: DataFrame, definitions: DataFrame, n_records: int | None = None) -> DataFrame:
-    """How often each value (null included) of each categorical field occurs, with its share."""
+def value_frequencies(records: DataFrame, definitions: DataFrame) -> DataFrame:
+    """How often each value (null included) of each categorical field occurs, with its share.
+
+    The melted counts per (column, value) also give the record count: their
+    sum per column.  Those totals (one row per column, a bound set by the
+    schema) are broadcast back to the counts.
+    """
     present = set(records.columns)
     cats = [c for c in categorical_names(definitions) if c in present]
-    total = n_records if n_records is not None else records.count()
     counts = melt(records, cats).groupBy("Annotation", "Value").agg(F.count(F.lit(1)).alias("n_records"))
-    return counts.withColumn("share", F.col("n_records") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+    totals = counts.groupBy("Annotation").agg(F.sum("n_records").alias("__total"))
+    return (counts.join(F.broadcast(totals), "Annotation")
+            .select("Annotation", "Value", "n_records", (F.col("n_records") / F.col("__total")).alias("share")))
 
 
 def top_values(records: DataFrame, definitions: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
