@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sample_catalog.llm.archives import archive_round_trip
 from sample_catalog.llm.decontamination import benchmark_matches
 from sample_catalog.llm.extraction import main_text
+from sample_catalog.llm.near_duplicates import duplicate_classes
 from sample_catalog.llm.packing import pack_documents
 from sample_catalog.llm.quality import quality_scores, train_quality_model
+from sample_catalog.llm.scoring import score_texts
 from sample_catalog.llm.secrets import find_secrets
 from sample_catalog.llm.urls import Rule, judge_urls
 
@@ -37,6 +39,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return duplicate_classes(table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text(table(spark, folder, "pages"))
@@ -78,3 +85,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(places(F.filter("secrets", lambda s: s["order"] < 3)), 256).alias("base_sha256"),
         places("secrets").alias("spans"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(table(spark, folder, "documents"), held_out)

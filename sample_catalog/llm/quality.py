@@ -191,13 +191,13 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 3
 
 
 def quality_scores(documents: DataFrame, model: LineModel) -> DataFrame:
-    """All columns of ``documents`` but its text, and ``quality_score``: the probability of a good label.
+    """All columns of ``documents`` and ``quality_score``: the probability of a good label.
 
     A null text is scored as an empty one, a single empty line.  Repeated rows are
-    scored alike.
+    scored alike.  A column of that name is replaced.
     """
     ship_package(documents.sparkSession)
-    kept = [c for c in documents.columns if c not in ("text", "quality_score")]
+    kept = [c for c in documents.columns if c != "quality_score"]
     schema = documents.select(*kept).schema.add("quality_score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +205,11 @@ def quality_scores(documents: DataFrame, model: LineModel) -> DataFrame:
             features, length, counts = line_features(texts)
             bad, _ = marginals(model, features, counts)
             score = 1 / (1 + np.exp(-np.clip(model.slope * badness(bad, length, counts) + model.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(score)],
-                                             names=[*kept, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*kept, "quality_score"])
 
-    return documents.select(*kept, "text").mapInArrow(run, schema)
+    return documents.select(*kept).mapInArrow(run, schema)
+
+
+def good_documents(documents: DataFrame, model: LineModel, least: float) -> DataFrame:
+    """The documents whose quality score is ``least`` or more, with their own columns."""
+    return quality_scores(documents, model).filter(F.col("quality_score") >= least).select(*documents.columns)
