@@ -24,11 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sample_catalog.llm.batches import text_batches
+from sample_catalog.llm.batches import flat_bytes, text_batches
+from sample_catalog.llm.words import hashes, spans
 from sample_catalog.session import ship_package
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
@@ -45,52 +47,84 @@ class Limits:
     loss_tokens: int = 4096
 
 
+LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+BREAK = np.array([b in (10, 32) for b in range(256)])
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+# Byte-level vocabularies write bytes without a visible character as characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins characters across white space.
+    """Token ids of texts, for lower-casing byte-level tokenizers that never join tokens across white space.
 
-    Ids of whole words, and of their letters and closing punctuation, are kept
-    between texts, as words repeat far more often than texts.  Both stores are
-    emptied when full, which bounds memory and changes no result.
+    Texts are cut at white space and after letters that punctuation follows, places
+    that no token crosses.  The ids of each such word are stored under a 64-bit hash in
+    a table of fixed size, in which a new word replaces the one that has its slot, so
+    memory is bounded and only new words are encoded.
     """
 
-    LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+    SLOT_BITS, STORED_IDS = 21, 1 << 23
+    SIMPLE = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-`{-~]+")  # one kind of characters, no apostrophe
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            new = {w for w, found in zip(words, ids) if found is None}
-            if len(self.words) + len(new) > self.max_words:
-                self.words = {"": b""}
-                new = set(words)
-            self._learn(new)
-            ids = map(self.words.__getitem__, words)
-        return b"".join(ids)
-
-    def _learn(self, words: set[str]) -> None:
-        split = []
-        for word in words:
-            match = self.LETTERS_THEN_MARKS.fullmatch(word)
-            letters, marks = match.groups() if match else (word, "")
-            split.append((word, letters.lower() if letters.isascii() else letters, marks))
-        parts = {p for _, letters, marks in split for p in (letters, marks)}
-        if len(self.parts) > self.max_words:
-            self.parts = {"": b""}
-        unknown = [p for p in parts if p not in self.parts]
-        for part, encoded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, "<u4").tobytes()
-        for word, letters, marks in split:
-            self.words[word] = self.parts[letters] + self.parts[marks]
+        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys = np.zeros(1 << self.SLOT_BITS, np.uint64)
+        self.place, self.size = np.zeros((2, 1 << self.SLOT_BITS), np.int32)
+        self.ids, self.used = np.zeros(self.STORED_IDS, np.uint32), 0
+
+    def encode(self, word: str) -> list[int]:
+        """Ids of one word."""
+        if self.SIMPLE.fullmatch(word):
+            try:  # up to U+00FF no character is composed or folded further
+                lower = word.lower()
+                lower.encode("latin-1")
+                plain = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                return [token.id for token in self.tokenizer.model.tokenize(plain)]
+            except UnicodeEncodeError:
+                pass
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        data, cuts = flat_bytes(texts)
+        data = LOWER[data]
+        letters, inside = LETTER[data], ~BREAK[data]
+        closing = np.flatnonzero(letters[:-1] & ~letters[1:] & (data[1:] < 128)) + 1
+        begin, end = spans(inside, np.concatenate([cuts, closing]))
+        word = hashes(data, begin, end) | np.uint64(1)
+        slot = (word >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
+        place, size = self.place[slot], self.size[slot]
+        absent = np.flatnonzero(self.keys[slot] != word)
+        if len(absent):
+            new, first, back = np.unique(word[absent], return_index=True, return_inverse=True)
+            source = data.tobytes()
+            found = [self.encode(source[a:b].decode()) for a, b in
+                     zip(begin[absent[first]].tolist(), end[absent[first]].tolist())]
+            lengths = np.array([len(ids) for ids in found])
+            total = int(lengths.sum())
+            if self.used + total > len(self.ids):
+                self.forget()
+                if total > len(self.ids):
+                    self.ids = np.zeros(total, np.uint32)
+                return self(texts)
+            self.ids[self.used:self.used + total] = [i for ids in found for i in ids]
+            starts = self.used + np.cumsum(lengths) - lengths
+            self.used += total
+            slots = (new >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
+            self.keys[slots], self.place[slots], self.size[slots] = new, starts, lengths
+            place[absent], size[absent] = starts[back], lengths[back]
+        upto = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        ids = self.ids[np.repeat(place - upto[:-1], size) + np.arange(upto[-1])].astype("<u4")
+        ends = upto[np.searchsorted(begin, cuts)]
+        return [ids[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -222,10 +256,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
         packer = Packer(limits, TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
         for rows, texts in text_batches(batches, "text"):
             pieces = []
-            for doc_id, body, question in zip(rows.column("doc_id").to_pylist(), texts.to_pylist(),
-                                              rows.column("prompt").to_pylist()):
-                asked = encode(question) if question else b""
-                pieces += packer.add(doc_id, asked + encode(body) + end, len(asked) // 4)
+            asked = encode(pc.fill_null(rows.column("prompt"), "").cast(pa.large_string()))
+            for doc_id, question, body in zip(rows.column("doc_id").to_pylist(), asked, encode(texts)):
+                pieces += packer.add(doc_id, question + body + end, len(question) // 4)
             yield _table(pieces)
         yield _table(packer.finish())
 
