@@ -46,5 +46,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

@@ -177,9 +177,9 @@ def main_text(pages: DataFrame, recurs: int = 5) -> DataFrame:
     template = (held.select("host", F.col("g.subtree").alias("subtree"), "content").distinct()
                 .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("texts"))
                 .filter(F.col("texts") >= recurs).select("host", "subtree"))
-    cut = (held.select("row", "host", F.col("g.subtree").alias("subtree"), "g.first", "g.last")
+    cut = written(held.select("row", "host", F.col("g.subtree").alias("subtree"), "g.first", "g.last")
            .join(template, ["host", "subtree"])
-           .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("cuts")))
+           .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("cuts")), "template-cuts")
     kept = F.filter("blocks", lambda block, i: ~F.exists(
         "cuts", lambda c: (c["first"] <= i) & (i < c["last"])))
     text = F.array_join(F.when(F.col("cuts").isNull(), F.col("blocks")).otherwise(kept), "\n\n")
