@@ -135,7 +135,7 @@ def similar_texts(documents: DataFrame, signs: DataFrame, threshold: float, reca
     margin = 4 * (threshold * (1 - threshold) / values) ** 0.5  # four standard deviations of the estimate
     close = written(pairs.join(sides["a"], "a").join(sides["b"], "b")
                     .filter(agree >= (threshold - margin) * values).select("a", "b"), "close-pairs")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = written(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "texts-to-compare")
     sets = (with_text_key(documents).join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
             .mapInArrow(_shingle_sets, "node long, runs array<long>"))
     sets = written(sets, "shingle-sets")

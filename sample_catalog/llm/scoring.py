@@ -29,7 +29,7 @@ from sample_catalog.llm.batches import flat_bytes, text_batches, written
 from sample_catalog.llm.words import SPACE_BYTES, hashes, spans
 from sample_catalog.session import ship_package
 
-ORDER = 6  # bytes of context
+ORDER = 5  # bytes of context
 TRIE_SHARE = 2_000_000
 WORD_SHARE = 2_000_000
 END = 0xFF  # never occurs in UTF-8
