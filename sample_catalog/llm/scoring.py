@@ -32,6 +32,7 @@ from sample_catalog.session import ship_package
 ORDER = 5  # bytes of context
 TRIE_SHARE = 2_000_000
 WORD_SHARE = 2_000_000
+MERGED_KEYS = 1_600_000  # counts that a task gathers before it merges them
 END = 0xFF  # never occurs in UTF-8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -168,7 +169,7 @@ class ContextTrie:
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and their summed counts."""
     keys, counts = (np.concatenate(side) for side in zip(*parts))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return (keys[first], np.add.reduceat(counts, first)) if len(keys) else (keys, counts)
@@ -203,9 +204,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, ends, word, _ = tokens(closed(texts))
         for kind, keys in (("word", word.view(np.int64)), ("gram", grams(symbols, ends))):
             waiting[kind].append(counted(keys))
-            if sum(len(k) for k, _ in waiting[kind]) > 3_000_000:
+            if sum(len(k) for k, _ in waiting[kind]) > MERGED_KEYS:
                 waiting[kind] = [merged(waiting[kind])]
-                if len(waiting[kind][0][0]) > 2_000_000:
+                if len(waiting[kind][0][0]) > MERGED_KEYS // 2:
                     yield from emit(kind)
                     waiting[kind] = []
     for kind in waiting:
