@@ -51,7 +51,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     ordered = sorted(rules, key=lambda r: (-len(r.name), r.name))
     fits = [F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                    F.struct(F.lit(r.name).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered]
-    return F.coalesce(*fits)
+    return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
 def trigrams(url: Column) -> Column:
