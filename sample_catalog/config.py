@@ -52,10 +52,10 @@ ANNOTATION_TYPES = ("submission", "study", "subject", "biospecimen", "assaymater
 
 # Id columns of the four entity types and the form each id must have.
 ID_FORMATS = {
-    "molecular_id": r"^M[0-9]{8,}$",
-    "subject_id": r"^S[0-9]+$",
-    "biospecimen_id": r"^B[0-9]+$",
-    "assay_material_id": r"^A[0-9]+$",
+    "molecular_id": r"^M[0-9]{8,}\z",
+    "subject_id": r"^S[0-9]+\z",
+    "biospecimen_id": r"^B[0-9]+\z",
+    "assay_material_id": r"^A[0-9]+\z",
 }
 
 

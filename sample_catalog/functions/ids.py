@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def id_number(c: Column, prefix: str = "M") -> Column:
-    """The number of a well-formed key (``^M[0-9]+$``), else null.
+    """The number of a well-formed key (the prefix and digits only), else null.
 
     Keys that do not match are ignored rather than poisoning a maximum.
     """
-    pattern = "^" + prefix + "([0-9]+)$"
+    pattern = "^" + prefix + r"([0-9]+)\z"
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1).cast("decimal(38,0)"))
 
 

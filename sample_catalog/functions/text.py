@@ -30,7 +30,16 @@ def is_blank_key(c: Column) -> Column:
     return c.isNull() | c.isin("", "NA")
 
 
-def as_text(c: Column, dtype: T.DataType, time_zone: str = "UTC") -> Column:
+def utc_text(c: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, counted from the epoch so that no time zone shifts it."""
+    seconds = F.floor(F.unix_micros(c) / 1_000_000)
+    day = F.floor(seconds / 86_400)
+    second = seconds - day * 86_400
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.when(c.isNotNull(), F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd "), clock))
+
+
+def as_text(c: Column, dtype: T.DataType) -> Column:
     """Render a value as upload text.
 
     Integers in decimal, booleans as ``TRUE``/``FALSE``, timestamps as
@@ -40,9 +49,10 @@ def as_text(c: Column, dtype: T.DataType, time_zone: str = "UTC") -> Column:
         return c
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        utc = c if isinstance(dtype, T.TimestampNTZType) else F.to_utc_timestamp(c, time_zone)
-        return F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+    if isinstance(dtype, T.TimestampType):
+        return utc_text(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

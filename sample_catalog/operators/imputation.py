@@ -6,11 +6,10 @@ missing categorical value well.  The model counts, over all records, how
 often target value ``v`` of field ``c`` occurs with predictor value ``u`` of
 field ``p``; the confidence of ``v`` given ``(p, u)`` is its share among the
 filled ``c`` values of records holding ``u``.  Each empty cell takes the
-suggestion of its most confident predictor with enough support.
+suggestion of its most confident predictor.
 
-Counting happens per record: each record emits one row per (predictor,
-target) pair of its own fields (two explodes of the wide row, no join), and
-the counts are partial aggregates, so a hot id value never gathers its
+Counting happens per record: each record emits one row per predictor and
+filled target of its own fields, no join, and the counts are partial aggregates, so a hot id value never gathers its
 records in one task and no pairs of records are formed.
 """
 
@@ -23,17 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sample_catalog.config import DEFAULT, CatalogConfig
-from sample_catalog.functions.text import blank_to_null, col
-from sample_catalog.operators.partitioning import spread
+from sample_catalog.functions.text import col, is_blank_key
 
 # Id columns used as predictors besides the categorical fields themselves.
 ID_PREDICTORS = ("subject_id", "biospecimen_id", "ext_biospecimen_id", "assay_material_id")
 
 
 def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: Sequence[str] = ID_PREDICTORS,
-                       min_support: int = 2, min_confidence: float = 0.5, cross_fields: bool = True,
-                       config: CatalogConfig = DEFAULT) -> DataFrame:
-    """Suggestions for empty target fields: ``key, Annotation, suggested_value, confidence, support, basis``.
+                       cross_fields: bool = True, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Suggestions for empty (null, ``""`` or ``"NA"``) target fields: ``key, Annotation, suggested_value, confidence, support, basis``.
 
     ``targets`` are the categorical fields to fill and ``predictors`` the
     fields used as evidence besides the targets themselves; with
@@ -41,8 +38,8 @@ def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: S
     covers records whose entities have no other filled record, at the cost of
     a number of pairs per record that grows with the square of the fields.
     ``support`` is the number of records with the predictor value and a filled
-    target; suggestions need ``support >= min_support`` and
-    ``confidence >= min_confidence``.
+    target.  Every empty field with any evidence gets its best suggestion;
+    callers choose by ``confidence`` and ``support``.
     """
     present = set(records.columns)
     targets = [c for c in dict.fromkeys(targets) if c in present and c != config.key]
@@ -52,16 +49,21 @@ def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: S
         return records.sparkSession.createDataFrame(
             [], f"{config.key} string, Annotation string, suggested_value string, confidence double, "
                 "support long, basis string")
-    evidence = F.filter(F.array(*[F.struct(F.lit(p).alias("p"), blank_to_null(col(p)).alias("u")) for p in preds]),
-                        lambda x: x["u"].isNotNull())
-    cells = F.array(*[F.struct(F.lit(c).alias("c"), blank_to_null(col(c)).alias("v")) for c in targets])
-    pairs = (spread(records).select(col(config.key).alias("__rec"), evidence.alias("__ev"), cells.alias("__cells"))
-             .select("__rec", F.explode("__ev").alias("__e"), "__cells")
-             .select("__rec", F.col("__e.p").alias("__p"), F.col("__e.u").alias("__u"),
-                     F.explode("__cells").alias("__t"))
-             .select("__rec", "__p", "__u", F.col("__t.c").alias("__c"), F.col("__t.v").alias("__v"))
-             .filter(F.col("__p") != F.col("__c")))
-    pair_counts = (pairs.filter(F.col("__v").isNotNull())
+    filled = lambda name: F.when(~is_blank_key(col(name)), col(name))
+    wide = records.select(
+        col(config.key).alias("__rec"),
+        F.filter(F.array(*[F.struct(F.lit(p).alias("p"), filled(p).alias("u")) for p in preds]),
+                 lambda x: x["u"].isNotNull()).alias("__ev"),
+        F.array(*[F.struct(F.lit(c).alias("c"), filled(c).alias("v")) for c in targets]).alias("__cells"))
+
+    def pairs(keep) -> DataFrame:
+        """One row per evidence and kept cell of a record."""
+        return (wide.select("__rec", "__ev", F.explode(F.filter("__cells", keep)).alias("__t"))
+                .select("__rec", F.col("__t.c").alias("__c"), F.col("__t.v").alias("__v"), F.explode("__ev").alias("__e"))
+                .select("__rec", "__c", "__v", F.col("__e.p").alias("__p"), F.col("__e.u").alias("__u"))
+                .filter(F.col("__p") != F.col("__c")))
+
+    pair_counts = (pairs(lambda x: x["v"].isNotNull())
                    .groupBy("__p", "__u", "__c", "__v").agg(F.count(F.lit(1)).alias("__n")))
     totals = Window.partitionBy("__p", "__u", "__c")
     ranked = (pair_counts
@@ -70,12 +72,11 @@ def impute_categorical(records: DataFrame, targets: Sequence[str], predictors: S
     model = (ranked.filter(F.col("__best.__v") == F.col("__v"))
              .select("__p", "__u", "__c", F.col("__v").alias("suggested_value"),
                      (F.col("__n") / F.col("__support")).alias("confidence"),
-                     F.col("__support").alias("support"))
-             .filter((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)))
+                     F.col("__support").alias("support")))
 
     # one model row per (predictor value, target); a hot id value on the cell side
     # is split by adaptive skew handling
-    candidates = pairs.filter(F.col("__v").isNull()).join(model, ["__p", "__u", "__c"])
+    candidates = pairs(lambda x: x["v"].isNull()).join(model, ["__p", "__u", "__c"])
     best = (candidates.groupBy("__rec", "__c")
             .agg(F.max(F.struct("confidence", "support", "suggested_value", "__p")).alias("__w")))
     return best.select(F.col("__rec").alias(config.key), F.col("__c").alias("Annotation"),

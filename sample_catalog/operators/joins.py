@@ -1,35 +1,18 @@
-"""Join helpers that keep the big side in place.
+"""Join helpers.
 
-A small side is broadcast only after its row count has been checked against a
-limit; beyond the limit the join stays a shuffle join, where adaptive
-execution splits skewed partitions of a hot key.
+Nothing is broadcast by hint: adaptive execution measures a key set in bytes and
+broadcasts it if it is small; otherwise the join shuffles, and skewed
+partitions of a hot key are split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sample_catalog.functions.text import col
 
-# Largest number of narrow key rows that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist a derived key set and broadcast it when its size is proven small.
-
-    Runs one job (the count).  The persisted rows are reused by the join, so the
-    key set is computed once.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Equality of each (left, right) column pair where null equals null."""
     cond = None
@@ -44,23 +27,21 @@ def col_of(df: DataFrame, name: str) -> Column:
 
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, columns: Sequence[str], null_safe: bool = True,
-                   anti: bool = False, max_rows: int = BROADCAST_ROW_LIMIT, distinct: bool = True) -> DataFrame:
+                   anti: bool = False, distinct: bool = True) -> DataFrame:
     """Keep (or, with ``anti``, drop) rows of ``df`` whose key tuple is in ``keys``.
 
     ``keys`` holds the same column names.  It is de-duplicated (unless the
-    caller knows it is unique), its size is checked and it is broadcast when
-    small; otherwise the join shuffles.
+    caller knows it is unique).
     """
     renamed = keys.select([col(c).alias(f"__key{i}") for i, c in enumerate(columns)])
     if distinct:
         renamed = renamed.distinct()
-    small = bounded_broadcast(renamed, max_rows)
     pairs = [(c, f"__key{i}") for i, c in enumerate(columns)]
     if null_safe:
-        cond = null_safe_condition(df, small, pairs)
+        cond = null_safe_condition(df, renamed, pairs)
     else:
         cond = None
         for lname, rname in pairs:
-            c = col_of(df, lname) == small[rname]
+            c = col_of(df, lname) == renamed[rname]
             cond = c if cond is None else cond & c
-    return df.join(small, cond, "left_anti" if anti else "left_semi")
+    return df.join(renamed, cond, "left_anti" if anti else "left_semi")

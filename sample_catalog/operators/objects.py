@@ -34,13 +34,13 @@ def current_objects(listing: DataFrame, with_versions: bool = False) -> DataFram
     lowest, so the choice never depends on partitioning.
 
     ``n_versions`` counts distinct (last_modified, etag) pairs of the object:
-    rows are first reduced per version, then per object, both partial aggregates.
+    rows are first reduced per version, then per object, after one shuffle by object.
     """
     payload = [c for c in PAYLOAD if c in listing.columns]
     if not with_versions:
         best = listing.groupBy("bucket", "key").agg(F.max(F.struct(*ORDER, *payload)).alias("__w"))
         return best.select("bucket", "key", *[F.col(f"__w.{c}").alias(c) for c in ORDER + tuple(payload)])
-    per_version = (listing.groupBy("bucket", "key", "last_modified", "etag")
+    per_version = (listing.repartition("bucket", "key").groupBy("bucket", "key", "last_modified", "etag")
                    .agg(F.max(F.struct("listed_at", "listing_file", *payload)).alias("__v")))
     best = (per_version.groupBy("bucket", "key")
             .agg(F.max(F.struct("last_modified", F.col("__v.listed_at").alias("listed_at"), "etag",

@@ -247,12 +247,13 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
 def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
     """Fold copy results (pair, key, field, value) back into record rows with every column.
 
-    Changed cells are gathered per target into a field-to-value map (at most
-    one entry per record column), which the target row then reads from.
+    One row per target of a valid pair, also where nothing changed.  Changed
+    cells are gathered per target into a field-to-value map (at most one entry
+    per record column), which the target row then reads from.
     """
-    changed = cells.filter("changed")
-    patches = (changed.groupBy(F.col(config.key).alias("__k"))
-               .agg(F.map_from_entries(F.collect_list(F.struct("field_name", "value"))).alias("__m")))
+    entry = F.when(F.col("changed"), F.struct("field_name", "value"))
+    patches = (cells.groupBy(F.col(config.key).alias("__k"))
+               .agg(F.map_from_entries(F.collect_list(entry)).alias("__m")))
     r = records.alias("r")
     joined = r.join(patches, F.col(f"r.{config.key}") == F.col("__k"), "inner")
     out = [F.col(f"r.{config.key}").alias(config.key)]
@@ -268,7 +269,7 @@ def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEF
 # Chains of copy requests
 # ---------------------------------------------------------------------------
 
-def chain_roots(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_roots(pairs: DataFrame) -> DataFrame:
     """Resolve each copy target to the record its annotations ultimately come from.
 
     Per target the latest pair (greatest ``requested_at``, then ``pair_id``)
@@ -293,8 +294,7 @@ def chain_roots(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = state.checkpoint(eager=True)
     n_targets = state.count()
     jumped = 1
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         open_count = state.filter(~F.col("done")).count()
         if open_count == 0 or jumped > n_targets:
             break
@@ -307,7 +307,6 @@ def chain_roots(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
                          F.when(F.col("__n").isNotNull(), F.col("__done")).otherwise(F.col("done")).alias("done")))
         state = state.checkpoint(eager=True)
         jumped *= 2
-        rounds += 1
     return state.select(F.col("node").alias("molecular_id"),
                         F.when(F.col("done"), F.col("anc")).alias("root"),
                         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),

@@ -28,9 +28,9 @@ def known_columns(upload: DataFrame, dictionary: DataFrame, config: CatalogConfi
     return {c for c in upload.columns if c in fields}
 
 
-def upload_text(upload: DataFrame, columns, time_zone: str = "UTC") -> list:
+def upload_text(upload: DataFrame, columns) -> list:
     """Columns rendered as upload text with null and ``"NA"`` written as ``""``."""
-    return [missing_to_blank(as_text(col(c), upload.schema[c].dataType, time_zone)).alias(c) for c in columns]
+    return [missing_to_blank(as_text(col(c), upload.schema[c].dataType)).alias(c) for c in columns]
 
 
 def check_upload_shape(upload: DataFrame, config: CatalogConfig = DEFAULT) -> None:
@@ -48,16 +48,14 @@ def valid_part(upload: DataFrame, dictionary: DataFrame, config: CatalogConfig =
         check_upload_shape(upload, config)
     known = known_columns(upload, dictionary, config)
     cols = [config.key] + [c for c in upload.columns if c in known and c != config.key]
-    tz = upload.sparkSession.conf.get("spark.sql.session.timeZone")
-    return upload.select(upload_text(upload, cols, tz))
+    return upload.select(upload_text(upload, cols))
 
 
 def invalid_part(upload: DataFrame, dictionary: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
     """The key, then columns the dictionary does not know, in input order, as upload text."""
     known = known_columns(upload, dictionary, config)
     cols = [config.key] + [c for c in upload.columns if c not in known and c != config.key]
-    tz = upload.sparkSession.conf.get("spark.sql.session.timeZone")
-    return upload.select(upload_text(upload, cols, tz))
+    return upload.select(upload_text(upload, cols))
 
 
 def assessment(upload: DataFrame, dictionary: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:

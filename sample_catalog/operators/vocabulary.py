@@ -162,9 +162,10 @@ def unused_annotations(records: DataFrame, definitions: DataFrame, config: Catal
 
 
 def fold(c):
-    """Trim white space at both ends and fold case (upper then lower, as in full case folding)."""
-    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.lower(F.upper(trimmed))
+    """Trim white space at both ends and fold case fully: ``ß`` and ``ẞ`` equal ``SS``, dotless ``ı`` only itself."""
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+    upper = F.upper(F.replace(trimmed, F.lit("ı"), F.lit("\ue000")))
+    return F.replace(F.lower(F.replace(upper, F.lit("ẞ"), F.lit("SS"))), F.lit("\ue000"), F.lit("ı"))
 
 
 def case_variant_values(records: DataFrame, definitions: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:

@@ -90,4 +90,4 @@ SELECT
   CASE WHEN EXISTS (SELECT 1 FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'data_is_public') THEN (SELECT c.value FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'data_is_public') ELSE r.data_is_public END AS data_is_public,
   CASE WHEN EXISTS (SELECT 1 FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'data_is_consortium') THEN (SELECT c.value FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'data_is_consortium') ELSE r.data_is_consortium END AS data_is_consortium,
   CASE WHEN EXISTS (SELECT 1 FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'outcomes_complete') THEN (SELECT c.value FROM cells c WHERE c.molecular_id = r.molecular_id AND c.field_name = 'outcomes_complete') ELSE r.outcomes_complete END AS outcomes_complete
-FROM records r WHERE r.molecular_id IN (SELECT molecular_id FROM cells)
+FROM records r WHERE r.molecular_id IN (SELECT molecular_id FROM fill UNION SELECT molecular_id FROM over)

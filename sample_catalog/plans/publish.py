@@ -1,22 +1,38 @@
 """Jobs that publish results as tables: new record snapshots, extracts, catalogs and upload files.
 
 Each returns the path it wrote.  Inputs are read from ``root`` (a folder of
-tables); outputs go under ``out`` and never replace what was read.
+tables); outputs go under ``out`` and never replace what was read.  Jobs that
+change records start from the latest snapshot committed under ``out``, and from
+the table in ``root`` if there is none, so each keeps the changes of those
+before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import identifiers, objects, updates, upload
 from sample_catalog.operators.extract import annotate
-from sample_catalog.sources.snapshots import write_snapshot, write_upload_csv
+from sample_catalog.sources.snapshots import find_snapshot, latest_snapshot, write_snapshot, write_upload_csv
 from sample_catalog.sources.tables import read_dictionary, read_records, read_table, table_path
 
 
+def current_records(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Records of the latest committed snapshot under ``out``, else of the table in ``root``."""
+    return read_records(spark, latest_snapshot(f"{out}/records") or table_path(root, "records"))
+
+
+def _finished(out: str, name: str | None) -> str | None:
+    """Path of the committed records snapshot ``name``, if there is one."""
+    path, committed = find_snapshot(f"{out}/records", name) if name else ("", False)
+    return path if committed else None
+
+
 def publish_upsert(spark: SparkSession, root: str, out: str, name: str | None = None) -> str:
     """Apply the uploads to the records and write the result as a new records snapshot."""
-    records = read_records(spark, table_path(root, "records"))
+    if done := _finished(out, name):
+        return done
+    records = current_records(spark, root, out)
     merged = updates.upsert_uploads(records, read_table(spark, root, "submissions"),
                                     read_dictionary(spark, table_path(root, "dictionary")))
     return write_snapshot(merged, f"{out}/records", name)
@@ -24,14 +40,18 @@ def publish_upsert(spark: SparkSession, root: str, out: str, name: str | None =
 
 def publish_allocation(spark: SparkSession, root: str, out: str, name: str | None = None) -> str:
     """Issue ids to valid requests and write the records with the stub records added."""
-    records = read_records(spark, table_path(root, "records"))
+    if done := _finished(out, name):
+        return done
+    records = current_records(spark, root, out)
     stubs = identifiers.allocate_ids(records, read_table(spark, root, "id_requests")).drop("request_id")
     return write_snapshot(records.unionByName(stubs, allowMissingColumns=True), f"{out}/records", name)
 
 
 def publish_copies(spark: SparkSession, root: str, out: str, name: str | None = None) -> str:
     """Apply valid annotation copies and write the records as a new snapshot."""
-    records = read_records(spark, table_path(root, "records"))
+    if done := _finished(out, name):
+        return done
+    records = current_records(spark, root, out)
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = read_dictionary(spark, table_path(root, "dictionary"))
     cells = updates.copy_annotations(records, pairs, dictionary, overwrite=None)

@@ -102,15 +102,8 @@ def _first_line_names(fs, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(line)), []))
 
 
-# Above this many files the header lines are read by executors instead of the driver.
-DRIVER_HEADER_LIMIT = 64
-
-
 def read_headers(spark: SparkSession, root: str, paths: list[str]) -> dict[str, tuple[str, ...]]:
-    """Header of every file: on the driver for a few files, else one short read per file on executors."""
-    if len(paths) <= DRIVER_HEADER_LIMIT:
-        fs, _ = _filesystem(root)
-        return {p: _first_line_names(fs, p) for p in paths}
+    """Header of every file, one short read each, on executors."""
     from sample_catalog.session import ship_package
 
     ship_package(spark)

@@ -5,13 +5,15 @@ file commit protocol (files appear only when the job commits).  A new
 snapshot never replaces the one it was computed from: writing into an
 existing snapshot, or into the folder a job reads, is refused.  Names sort by
 time, so the latest committed snapshot is the greatest name with a success
-marker.  Rerunning the same job on the same input snapshot with the same name
-after a failure writes the same rows.
+marker.  A rerun under the same name returns the committed snapshot; if an
+earlier attempt was stopped, it writes its rows beside it, under the name
+with a number, and leaves the unfinished folder alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -23,20 +25,18 @@ def snapshot_name(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+def _plain(path: str) -> str:
+    """A path as text to compare: no scheme ``file:``, no trailing slash, ``s3a`` as ``s3``."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return re.sub("^s3[an]://", "s3://", path).rstrip("/")
 
 
-def _fs(path: str):
+def file_system(path: str):
+    """Arrow file system of a path and the path within it."""
     import pyarrow.fs as pafs
 
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        if path.startswith("//"):
-            path = path[2:]
+    path = _plain(path)
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -46,30 +46,38 @@ def _exists(path: str) -> tuple[bool, bool]:
     """(folder exists, folder holds a success marker)."""
     import pyarrow.fs as pafs
 
-    fs, p = _fs(path)
+    fs, p = file_system(path)
     folder = fs.get_file_info(p).type == pafs.FileType.Directory
     marker = folder and fs.get_file_info(p.rstrip("/") + "/_SUCCESS").type == pafs.FileType.File
     return folder, marker
 
 
+def find_snapshot(base: str, name: str) -> tuple[str, bool]:
+    """(path, True) of the committed attempt of a snapshot, or (path, False) of the next one to write."""
+    first = path = f"{base.rstrip('/')}/snapshot={name}"
+    attempt = 0
+    while True:
+        folder, committed = _exists(path)
+        if committed or not folder:
+            return path, committed
+        attempt += 1
+        path = f"{first}.{attempt:04d}"
+
+
 def write_snapshot(df: DataFrame, base: str, name: str | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot under ``base`` and return its path.
 
-    Refuses to write into a folder that ``df`` reads from.  With an explicit
-    ``name`` a rerun after success returns the committed snapshot unchanged;
-    a folder left without a success marker by a failed attempt is an error, so
-    the caller picks a new name (nothing is deleted).
+    With an explicit ``name`` a rerun after success returns the committed snapshot
+    unchanged, and a rerun after a stop writes a new attempt.  Refuses to write
+    into a folder that ``df`` reads from.
     """
-    path = f"{base.rstrip('/')}/snapshot={name or snapshot_name()}"
-    target = _fs(path)[1].rstrip("/") + "/"
-    inputs = [_fs(p)[1] for p in _input_paths(df)]
-    if any(p.startswith(target) or target.startswith(p.rsplit("/", 1)[0] + "/") for p in inputs):
-        raise ValueError(f"refusing to write {path}, which the job reads")
-    folder, committed = _exists(path)
+    path, committed = find_snapshot(base, name or snapshot_name())
     if committed:
         return path
-    if folder:
-        raise ValueError(f"{path} holds an uncommitted attempt; write under a new name")
+    target = _plain(path) + "/"
+    inputs = [_plain(p) for p in df.inputFiles()]
+    if any(p.startswith(target) or target.startswith(p.rsplit("/", 1)[0] + "/") for p in inputs):
+        raise ValueError(f"refusing to write {path}, which the job reads")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -81,7 +89,7 @@ def latest_snapshot(base: str) -> str | None:
     """Path of the latest committed snapshot under ``base``, or None."""
     import pyarrow.fs as pafs
 
-    fs, root = _fs(base)
+    fs, root = file_system(base)
     if fs.get_file_info(root).type != pafs.FileType.Directory:
         return None
     names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(root))

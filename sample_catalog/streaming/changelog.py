@@ -77,22 +77,34 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
+def committed_attempts(sink: str) -> list[str]:
+    """Folder of one finished attempt per batch: the greatest name that has a success marker."""
+    import pyarrow.fs as pafs
+
+    from sample_catalog.sources.snapshots import file_system
+
+    fs, base = file_system(sink)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        return []
+    chosen: dict[str, str] = {}
+    for entry in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
+        if entry.base_name == "_SUCCESS":
+            batch, attempt = entry.path.split("/")[-3:-1]
+            chosen[batch] = max(attempt, chosen.get(batch, ""))
+    return [f"{sink.rstrip('/')}/{batch}/{attempt}" for batch, attempt in sorted(chosen.items())]
+
+
 def read_changelog(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
-    """Changelog rows with their ``batch_id``, one committed attempt per batch.
+    """Changelog rows with their ``batch_id``, one finished attempt per batch.
 
-    Empty with ``schema`` if nothing was written yet.  Uncommitted attempts
-    hold no visible files, so they contribute nothing.
+    Attempts that were stopped before their success marker contribute nothing.
+    Empty with ``schema`` if nothing was finished yet; a log that cannot be read
+    is an error.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        rows = spark.read.parquet(sink)
-    except AnalysisException:
-        if schema is None:
-            raise
+    paths = committed_attempts(sink)
+    if not paths and schema is not None:
         return spark.createDataFrame([], schema + ", batch_id int")
-    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return spark.read.option("basePath", sink).parquet(*paths or [sink]).drop("attempt")
 
 
 def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,7 +56,7 @@ def test_benchmark_passages(spark, odd):
     assert found == {(1, 1, 0), (2, 1, 0), (7, 1, 5)}
     (row,) = benchmark_matches(odd.filter("doc_id = 1"), items).collect()
     assert STORY[row.start:row.end] == item
-    kept = without_benchmark(odd, items)
+    kept = without_benchmark(odd, items, 0.1)
     assert kept.columns == odd.columns and kept.count() == 6
     assert benchmark_matches(odd.limit(0), items).count() == 0 and benchmark_matches(odd, items.limit(0)).count() == 0
 

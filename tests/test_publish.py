@@ -32,12 +32,25 @@ def test_snapshot_never_writes_over_its_input(spark):
     assert latest_snapshot(f"{out}/t") == second
 
 
-def test_uncommitted_attempt_is_not_overwritten(spark):
+def test_rerun_after_a_stop_gives_the_snapshot(spark):
     out = tempfile.mkdtemp(prefix="publish-")
     os.makedirs(f"{out}/t/snapshot=x")
-    with pytest.raises(ValueError):
-        write_snapshot(spark.range(1), f"{out}/t", name="x")
     assert latest_snapshot(f"{out}/t") is None
+    path = write_snapshot(spark.range(1), f"{out}/t", name="x")
+    assert write_snapshot(spark.range(9), f"{out}/t", name="x") == path == latest_snapshot(f"{out}/t")
+    assert spark.read.parquet(path).count() == 1 and os.listdir(f"{out}/t/snapshot=x") == []
+
+
+def test_each_record_job_builds_on_the_one_before(spark):
+    out, folder = tempfile.mkdtemp(prefix="publish-"), table_dir("sf0.001")
+    publish.publish_upsert(spark, folder, out, name="1")
+    first = spark.read.parquet(publish.publish_allocation(spark, folder, out, name="2")).select("molecular_id")
+    path = publish.publish_allocation(spark, folder, out, name="3")
+    second = spark.read.parquet(path).select("molecular_id")
+    issued = first.count() - spark.read.parquet(f"{out}/records/snapshot=1").count()
+    assert issued > 0 and second.count() == first.count() + issued == second.distinct().count()
+    copied = spark.read.parquet(publish.publish_copies(spark, folder, out, name="4"))
+    assert copied.select("molecular_id").exceptAll(second).isEmpty() and copied.count() == second.count()
 
 
 def test_other_publishers(spark):
@@ -47,7 +60,7 @@ def test_other_publishers(spark):
     alloc = spark.read.parquet(publish.publish_allocation(spark, folder, out, name="ids"))
     assert alloc.count() > records.count()
     copies = spark.read.parquet(publish.publish_copies(spark, folder, out, name="copies"))
-    assert copies.count() == records.count()
+    assert copies.count() == alloc.count()  # builds on the allocation
     assert spark.read.parquet(publish.publish_extract(spark, folder, out)).count() == records.count()
     catalog = spark.read.parquet(publish.publish_catalog(spark, folder, out))
     assert "bucket" in catalog.columns

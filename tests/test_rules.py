@@ -10,23 +10,22 @@ from sample_catalog.operators.identifiers import allocate_ids, available_identif
 from sample_catalog.operators.updates import chain_roots, copy_annotations, upsert_uploads
 
 
-def example_frame(spark):
-    # The junk-column example: 22 rows of a numeric column with one null, an
-    # all-zero column, an all-null flag column and alternating junk text.
-    this = [None, 1.0, 2.0, 3.0, 4.0, 5.0, 1.0, 2.0, 3.0, 4.0, 5.0] * 2
-    rows = [(this[i], 0.0, None, ["trash", "0"][i % 2]) for i in range(22)]
-    return spark.createDataFrame(rows, "this double, that double, thisotherThing boolean, ohAndThis string")
+def freezer_frame(spark):
+    """Twelve made-up freezer readings: a measured column with a gap, a constant, an empty one and junk text."""
+    degrees = [None, -78.5, -79.0, -80.0] * 3
+    rows = [(degrees[i], 0.0, None, ["-", "n/a"][i % 2]) for i in range(12)]
+    return spark.createDataFrame(rows, "degrees double, alarms double, door_open boolean, remark string")
 
 
-def test_drop_trash_example(spark):
-    df = example_frame(spark)
-    assert drop_trash_columns(df).columns == ["this", "that", "ohAndThis"]
-    assert drop_trash_columns(df, ["0", "trash"]).columns == ["this", "ohAndThis"]
-    out = drop_trash_columns(df, ["0", "trash"], require_all=False)
-    assert out.columns == ["this"] and out.count() == 22
-    kept = drop_trash_columns(df, ["0", "trash"], require_all=False, keep=["that", "unknown"])
-    assert kept.columns == ["this", "that"]
-    assert drop_trash_columns(df, ["0", "trash"], require_all=False, unique=True).count() == 6
+def test_drop_junk_columns(spark):
+    df = freezer_frame(spark)
+    assert drop_trash_columns(df).columns == ["degrees", "alarms", "remark"]
+    assert drop_trash_columns(df, ["0", "-", "n/a"]).columns == ["degrees", "remark"]
+    out = drop_trash_columns(df, ["0", "-", "n/a"], require_all=False)
+    assert out.columns == ["degrees"] and out.count() == 12
+    kept = drop_trash_columns(df, ["0", "-", "n/a"], require_all=False, keep=["alarms", "unknown"])
+    assert kept.columns == ["degrees", "alarms"]
+    assert drop_trash_columns(df, ["0", "-", "n/a"], require_all=False, unique=True).count() == 4
 
 
 @pytest.mark.parametrize("values,empty,same,anyrule", [
@@ -51,7 +50,7 @@ def test_pruning_keeps_schema_of_empty_input(spark):
 
 def test_null_trash_is_rejected(spark):
     with pytest.raises(ValueError):
-        drop_trash_columns(example_frame(spark), [None])
+        drop_trash_columns(freezer_frame(spark), [None])
 
 
 def records_frame(spark, rows, cols):
@@ -220,7 +219,7 @@ def test_chain_roots_match_brute_force(spark):
 
 
 def test_group_filter_and_missing_to_blank(spark):
-    from sample_catalog.operators.columns import missing_to_blank_frame
+    from sample_catalog.operators.upload import upload_text
     from sample_catalog.operators.extract import filter_access_groups
 
     df = spark.createDataFrame([("M1", "g", "NA", 3, True), ("M2", "h", None, None, None)],
@@ -229,7 +228,7 @@ def test_group_filter_and_missing_to_blank(spark):
     assert filter_access_groups(df, "all").count() == 2
     with pytest.raises(ValueError):
         filter_access_groups(df, ["g", "nobody"])
-    rows = [tuple(r) for r in missing_to_blank_frame(df).orderBy("molecular_id").collect()]
+    rows = [tuple(r) for r in df.select(upload_text(df, df.columns)).orderBy("molecular_id").collect()]
     assert rows == [("M1", "g", "", "3", "TRUE"), ("M2", "h", "", "", "")]
 
 
