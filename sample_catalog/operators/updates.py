@@ -84,6 +84,31 @@ def upsert_uploads(records: DataFrame, uploads: DataFrame, dictionary: DataFrame
     return upsert(records, winning_uploads(uploads, cols, config=config), cols, config)
 
 
+def upload_receipts(records: DataFrame, uploads: DataFrame, dictionary: DataFrame,
+                    config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Per upload file, what the upsert makes of its rows.
+
+    A row is set aside (no usable key), superseded (another row wins its key),
+    inserted (a new key), updated (it changes a stored value) or unchanged.  Rows
+    with the same file and position are copies and count once.
+    """
+    place = ["upload_file", "row_in_file"]
+    cols = patched_columns(records, uploads, dictionary, config)
+    winners = winning_uploads(uploads, cols, config=config)
+    stored = records.select(col(config.key), F.lit(True).alias("__old"), *[col(c).alias(f"__old_{c}") for c in cols])
+    changes = [_is_value(col(c)) & ~col(c).eqNullSafe(F.col(f"`__old_{c}`")) for c in cols]
+    outcome = (F.when(F.col("__old").isNull(), "inserted")
+               .when(F.exists(F.array(F.lit(False), *changes), lambda x: x), "updated").otherwise("unchanged"))
+    won = winners.join(stored, config.key, "left").select(*place, outcome.alias("__outcome"))
+    rows = uploads.groupBy(*place).agg(F.count(F.lit(1)).alias("__n"), F.max(is_blank_key(col(config.key))).alias("__blank"))
+    found = rows.join(won, place, "left").withColumn(
+        "__outcome", F.when(F.col("__blank"), "set_aside").otherwise(F.coalesce("__outcome", F.lit("superseded"))))
+    kinds = ("set_aside", "superseded", "inserted", "updated", "unchanged")
+    return found.groupBy("upload_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("__n") - 1).alias("n_copies"),
+        *[F.count_if(F.col("__outcome") == k).alias(f"n_{k}") for k in kinds])
+
+
 def upload_diffs(records: DataFrame, uploads: DataFrame, dictionary: DataFrame,
                  config: CatalogConfig = DEFAULT) -> DataFrame:
     """Each winning upload value that would change a stored value of an existing record."""
@@ -244,14 +269,17 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
     return exploded.select("pair_id", col(config.key), "__c.field_name", "__c.value", "__c.changed")
 
 
-def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
+def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEFAULT,
+               blanks_to_null: bool = False) -> DataFrame:
     """Fold copy results (pair, key, field, value) back into record rows with every column.
 
     One row per target of a valid pair, also where nothing changed.  Changed
     cells are gathered per target into a field-to-value map (at most one entry
-    per record column), which the target row then reads from.
+    per record column), which the target row then reads from.  With
+    ``blanks_to_null`` the unchanged fields of the copy are written too, which turns
+    their ``""`` into null.
     """
-    entry = F.when(F.col("changed"), F.struct("field_name", "value"))
+    entry = F.when(F.col("changed") | F.lit(blanks_to_null), F.struct("field_name", "value"))
     patches = (cells.groupBy(F.col(config.key).alias("__k"))
                .agg(F.map_from_entries(F.collect_list(entry)).alias("__m")))
     r = records.alias("r")

@@ -263,3 +263,28 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
                               change.alias("change"), "old_descriptions", "new_descriptions")
                      .filter(F.col("change").isNotNull()))
     return parts[0].unionByName(parts[1])
+
+
+def standard_values(records: DataFrame, definitions: DataFrame, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Records with spelling variants of categorical values replaced by the defined value.
+
+    A value that is not defined itself takes the one defined value that equals it
+    after trimming and case folding; with none or several such values it stays, as do
+    null and ``""``.  The vocabulary is small metadata and becomes a constant map.
+    """
+    rows = (definitions.filter((F.col("Type") == "categorical") & F.col("Value").isNotNull())
+            .select("Annotation", "Value", fold(F.col("Value")).alias("folded")).distinct().collect())
+    defined: dict[str, dict[str, list[str]]] = {}
+    for r in rows:
+        defined.setdefault(r["Annotation"], {}).setdefault(r["folded"], []).append(r["Value"])
+    out = []
+    for name in records.columns:
+        value = col(name)
+        folded = defined.get(name, {})
+        single = [F.lit(text) for f, values in sorted(folded.items()) if len(values) == 1 for text in (f, values[0])]
+        if single:
+            exact = [v for values in folded.values() for v in values]
+            variant = F.coalesce(F.create_map(*single)[fold(value)], value)
+            value = F.when(value.isin("", *exact), value).otherwise(variant)
+        out.append(value.alias(name))
+    return records.select(*out)

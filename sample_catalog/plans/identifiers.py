@@ -40,3 +40,9 @@ def allocate_ids(spark: SparkSession, root: str) -> DataFrame:
 def id_requests_refused(spark: SparkSession, root: str) -> DataFrame:
     """Id requests that get no id, with the reason."""
     return ops.invalid_requests(read_table(spark, root, "id_requests"), _records(spark, root))
+
+
+def issued_id_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every record id issued so far, after serving the requests still open."""
+    return ops.issue_ledger(read_table(spark, root, "issued_ids"), read_table(spark, root, "id_requests"),
+                            _records(spark, root))

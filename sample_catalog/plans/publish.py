@@ -55,11 +55,41 @@ def publish_copies(spark: SparkSession, root: str, out: str, name: str | None =
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = read_dictionary(spark, table_path(root, "dictionary"))
     cells = updates.copy_annotations(records, pairs, dictionary, overwrite=None)
-    patched = updates.copy_patch(records, cells)
+    patched = updates.copy_patch(records, cells, blanks_to_null=True)
     merged = records.join(patched.select("molecular_id"), "molecular_id", "left_anti").unionByName(patched)
     return write_snapshot(merged, f"{out}/records", name)
 
 
+def publish_round(spark: SparkSession, root: str, out: str, name: str) -> str:
+    """Run a whole update round: uploads, then annotation copies, then new ids.
+
+    Each step has its own snapshot, so a rerun under the same name continues
+    after the last finished step.
+    """
+    publish_upsert(spark, root, out, f"{name}-1-uploads")
+    publish_copies(spark, root, out, f"{name}-2-copies")
+    return publish_allocation(spark, root, out, f"{name}-3-ids")
+
+
+def publish_ledger(spark: SparkSession, root: str, out: str, name: str) -> str:
+    """Serve open id requests, keeping the ledger that later runs start from.
+
+    The ledger is written before the stub records: if the run stops in between,
+    its ids are never issued again, and a rerun under the same name adds the
+    records that are missing.
+    """
+    log = latest_snapshot(f"{out}/ledger")
+    issued = spark.read.parquet(log) if log else read_table(spark, root, "issued_ids")
+    requests, records = read_table(spark, root, "id_requests"), current_records(spark, root, out)
+    ledger = write_snapshot(identifiers.issue_ledger(issued, requests, records), f"{out}/ledger", name)
+    if not _finished(out, name):
+        served = (spark.read.parquet(ledger).join(requests, "request_id")
+                  .select("molecular_id", "redcap_data_access_group").dropDuplicates(["molecular_id"])
+                  .join(records, "molecular_id", "left_anti"))
+        write_snapshot(records.unionByName(served, allowMissingColumns=True), f"{out}/records", name)
+    return ledger
+
+
 def publish_extract(spark: SparkSession, root: str, out: str, name: str | None = None, groups=None,
                     harmonized_only: bool = False, keep_empty: bool = False) -> str:
     """Write a cleaned extract (all groups or some, optionally harmonized) as a snapshot table.

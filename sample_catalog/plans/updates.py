@@ -87,3 +87,16 @@ def copy_patched_records(spark: SparkSession, root: str) -> DataFrame:
     dictionary = _dictionary(spark, root)
     cells = ops.copy_annotations(records, pairs, dictionary, overwrite=None)
     return ops.copy_patch(records, cells)
+
+
+def upload_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload file, how many rows the upsert inserts, updates, leaves, passes over or sets aside."""
+    return ops.upload_receipts(_records(spark, root), read_table(spark, root, "submissions"), _dictionary(spark, root))
+
+
+def record_update_round(spark: SparkSession, root: str) -> DataFrame:
+    """Records after uploads, annotation copies and new ids, each step from the snapshot of the one before."""
+    from sample_catalog.plans.publish import publish_round
+    from sample_catalog.session import fresh_path
+
+    return spark.read.parquet(publish_round(spark, root, fresh_path(spark, "update-round"), "round"))

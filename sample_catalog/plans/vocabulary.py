@@ -75,3 +75,8 @@ def vocabulary_release_diff(spark: SparkSession, root: str) -> DataFrame:
     """Annotations and values added, removed or redescribed by the newer vocabulary release."""
     new = ops.merge_definitions(read_table(spark, root, "vocab_annotations"), read_table(spark, root, "vocab_values"))
     return ops.release_diff(_definitions(spark, root), new)
+
+
+def records_standard_values(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose categorical values are spelled as the vocabulary defines them."""
+    return ops.standard_values(_records(spark, root), _definitions(spark, root))

@@ -9,7 +9,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
-TABLES = ("records", "dictionary", "definitions", "vocab_annotations", "vocab_values", "object_listing",
+TABLES = ("records", "issued_ids", "dictionary", "definitions", "vocab_annotations", "vocab_values", "object_listing",
           "object_summaries", "submissions", "candidates", "copy_pairs", "id_requests", "manifest")
 
 

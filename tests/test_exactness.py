@@ -11,8 +11,11 @@ from sample_catalog.operators.copying import copy_and_tag
 from sample_catalog.operators.identifiers import malformed_keys
 from sample_catalog.operators.imputation import impute_categorical
 from sample_catalog.operators.objects import current_objects
-from sample_catalog.operators.vocabulary import case_variant_values, undefined_annotations
+from sample_catalog.operators.vocabulary import case_variant_values, standard_values, undefined_annotations
+from sample_catalog.plans import updates
+from sample_catalog.plans.publish import current_records, publish_ledger
 from sample_catalog.streaming.changelog import read_changelog
+from tests.support import table_dir
 
 
 def test_existing_objects_count_as_copied_only_with_the_same_content(spark):
@@ -95,3 +98,48 @@ def test_versions_and_current_rows_share_one_shuffle(spark):
         "bucket string, key string, last_modified int, listed_at int, etag string, listing_file string, size int"))
     plan = current_objects(listing, with_versions=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_standard_values(spark):
+    records = spark.createDataFrame([("1", " GROSS"), ("2", "Klein"), ("3", "klein"), ("4", ""), ("5", None), ("6", "no")],
+                                    "molecular_id string, size string")
+    once = standard_values(records, definitions(spark, ["groß", "klein", "KLEIN"]))
+    assert {r.molecular_id: r["size"] for r in once.collect()} == {
+        "1": "groß", "2": "Klein", "3": "klein", "4": "", "5": None, "6": "no"}
+    assert standard_values(once, definitions(spark, ["groß", "klein", "KLEIN"])).exceptAll(once).isEmpty()
+
+
+def test_receipts_add_up(spark):
+    folder = table_dir("odd")
+    found = updates.upload_receipts(spark, folder).collect()
+    uploads = spark.read.parquet(f"{folder}/submissions.parquet")
+    rows = {r.upload_file: (r["n"], r["total"]) for r in uploads.groupBy("upload_file").agg(
+        F.count_distinct("row_in_file").alias("n"), F.count(F.lit(1)).alias("total")).collect()}
+    assert {r.upload_file: (r.n_rows, r.n_rows + r.n_copies) for r in found} == rows
+    assert all(r.n_rows == r.n_set_aside + r.n_superseded + r.n_inserted + r.n_updated + r.n_unchanged for r in found)
+    keys = lambda df: df.select("molecular_id").distinct().count()
+    records = spark.read.parquet(f"{folder}/records.parquet")
+    assert sum(r.n_inserted for r in found) == keys(updates.upsert_records(spark, folder)) - keys(records)
+    changed = updates.upload_record_diffs(spark, folder).select("molecular_id").distinct().count()
+    assert sum(r.n_updated for r in found) == changed
+
+
+def test_update_round_keeps_every_step(spark):
+    folder = table_dir("sf0.001")
+    final = updates.record_update_round(spark, folder)
+    uploaded = updates.upsert_records(spark, folder)
+    assert uploaded.select("molecular_id").exceptAll(final.select("molecular_id")).isEmpty()
+    assert final.count() == final.select("molecular_id").distinct().count() > uploaded.count()
+    targets = spark.read.parquet(f"{folder}/copy_pairs.parquet").select(F.col("copy_to").alias("molecular_id"))
+    same = final.join(targets, "molecular_id", "left_anti").join(uploaded.select("molecular_id"), "molecular_id", "left_semi")
+    assert same.exceptAll(uploaded).isEmpty()
+
+
+def test_ledger_run_again_issues_nothing(spark):
+    out, folder = tempfile.mkdtemp(prefix="ledger-"), table_dir("sf0.001")
+    first = spark.read.parquet(publish_ledger(spark, folder, out, "1"))
+    again = spark.read.parquet(publish_ledger(spark, folder, out, "2"))
+    assert first.exceptAll(again).isEmpty() and first.count() == again.count()
+    records = current_records(spark, folder, out)
+    new = first.filter(F.col("batch_id") == first.agg(F.max("batch_id")).first()[0]).select("molecular_id")
+    assert new.count() > 0 and new.exceptAll(records.select("molecular_id")).isEmpty()
