@@ -39,17 +39,24 @@ def field_fill_rates(records: DataFrame, columns: Sequence[str] | None = None,
             .withColumn("fill_rate", F.col("n_filled") / F.nullif(F.col("n_records"), F.lit(0))))
 
 
+SKETCH_GROUPS = 32
+
+
 def approx_distinct_values(records: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14,
                            config: CatalogConfig = DEFAULT) -> DataFrame:
     """Estimated distinct non-blank values per column from HLL sketches, in one pass.
 
+    Sketches are merged in ``SKETCH_GROUPS`` groups of records first, so the last
+    task reads one sketch per group and column, whatever the number of partitions.
+
     With ``lg_k=14`` the relative standard error is under 1%; small sets stay in
     the sketch's exact list and set modes.
     """
     cols = list(columns) if columns is not None else profiled_columns(records, config)
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(blank_to_null(col(c).cast("string")), lg_k)).alias(f"__{i}")
-            for i, c in enumerate(cols)]
-    row = records.agg(*aggs)
+    sketches = [F.hll_sketch_agg(blank_to_null(col(c).cast("string")), lg_k).alias(f"__{i}") for i, c in enumerate(cols)]
+    group = F.pmod(F.xxhash64(col(config.key)), F.lit(SKETCH_GROUPS)).alias("__group")
+    row = records.groupBy(group).agg(*sketches).agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(f"__{i}")).alias(f"__{i}") for i in range(len(cols))])
     entries = F.array(*[F.struct(F.lit(c).alias("field_name"), F.col(f"__{i}").cast("double")
                                  .alias("n_distinct_estimate")) for i, c in enumerate(cols)])
     return row.select(F.explode(entries).alias("__e")).select("__e.*")
