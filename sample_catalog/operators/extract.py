@@ -11,6 +11,7 @@ from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import blank_to_null, col
 from sample_catalog.operators.columns import (
     blanks_to_null,
+    drop_empty_columns,
     drop_status_columns,
     profile_columns,
     select_fields,
@@ -69,23 +70,14 @@ def annotate(records: DataFrame, dictionary: DataFrame | None = None, groups=Non
         df = select_fields(df, dictionary, form_pattern=config.harmonized_form_pattern,
                            lead=(config.key, config.group), config=config)
     df = blanks_to_null(df)
-    wanted = _normalise_groups(groups)
-    if wanted is not None:
-        df = df.filter(col(config.group).isin(wanted))
-    extra = {f"g{i}": (config.group, g) for i, g in enumerate(wanted or [])}
     if keep_empty:
-        if extra:
-            row = df.agg(*[F.count_if(col(c) == F.lit(v)).alias(k) for k, (c, v) in extra.items()]).collect()[0]
-            _check_groups(wanted, [row[k] for k in extra])
-        return df
-    prof = profile_columns(df, ("0",), extra)
-    if wanted is not None:
-        _check_groups(wanted, [prof["extra"][k] for k in extra])
-    if prof["n"] == 0:
-        return df
-    survivors = [c for c in df.columns
-                 if c == config.key or not (prof["nn"][c] == 0 or prof["m"][c]["0"] == prof["nn"][c])]
-    return df.select([col(c) for c in survivors])
+        return filter_access_groups(df, groups, config)
+    wanted = _normalise_groups(groups) or []
+    if wanted:
+        df = df.filter(col(config.group).isin(wanted))
+    profile = profile_columns(df, ("0",), {f"g{i}": (config.group, g) for i, g in enumerate(wanted)})
+    _check_groups(wanted, [profile["extra"][f"g{i}"] for i in range(len(wanted))])
+    return drop_empty_columns(df, (config.key,), profile=profile)
 
 
 def _check_groups(wanted: Sequence[str], counts: Sequence[int]) -> None:

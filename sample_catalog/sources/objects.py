@@ -84,12 +84,6 @@ def find_files(root: str, folder: str, pattern: str) -> list[tuple[str, str]]:
     return out
 
 
-def read_header(root: str, path: str) -> tuple[str, ...]:
-    """Column names on the first line of a CSV file."""
-    fs, _ = _filesystem(root)
-    return _first_line_names(fs, path)
-
-
 def _first_line_names(fs, path: str) -> tuple[str, ...]:
     with fs.open_input_stream(path) as f:
         chunk = b""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sample_catalog.functions.ids import id_number
 from sample_catalog.functions.text import utc_text
 from sample_catalog.operators.copying import copy_and_tag
+from sample_catalog.operators.extract import annotate
 from sample_catalog.operators.identifiers import malformed_keys
 from sample_catalog.operators.imputation import impute_categorical
 from sample_catalog.operators.objects import current_objects
@@ -143,3 +144,16 @@ def test_ledger_run_again_issues_nothing(spark):
     records = current_records(spark, folder, out)
     new = first.filter(F.col("batch_id") == first.agg(F.max("batch_id")).first()[0]).select("molecular_id")
     assert new.count() > 0 and new.exceptAll(records.select("molecular_id")).isEmpty()
+
+
+def test_harmonized_extract_by_hand(spark):
+    fields = [(1, "sex", "rep_patient"), (2, "notes", "laboratory"), (3, "age", "rep_patient"), (4, "flag", "rep_genomics"),
+              (5, "absent", "rep_patient")]
+    dictionary = spark.createDataFrame([(*f, "text", "", "subject") for f in fields], (
+        "position int, field_name string, form_name string, field_type string, field_label string, field_annotation string"))
+    records = spark.createDataFrame([("M1", "g", "61", "x", "f", "0", "2"), ("M2", "", "", "y", "", "0", "1")], (
+        "molecular_id string, redcap_data_access_group string, age string, notes string, sex string, flag string, "
+        "rep_patient_complete string"))
+    out = annotate(records, dictionary, harmonized_only=True)
+    assert out.columns == ["molecular_id", "redcap_data_access_group", "sex", "age"]
+    assert sorted(tuple(r) for r in out.collect()) == [("M1", "g", "f", "61"), ("M2", None, None, None)]
