@@ -9,7 +9,6 @@ one reads it, so a stopped run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sample_catalog.llm.batches import written
 from sample_catalog.llm.decontamination import without_benchmark
@@ -17,7 +16,7 @@ from sample_catalog.llm.jobs import KEPT_SCORE, packing_tokenizer, table
 from sample_catalog.llm.near_duplicates import one_per_class
 from sample_catalog.llm.packing import pack_documents
 from sample_catalog.llm.quality import good_documents, train_quality_model
-from sample_catalog.llm.secrets import find_secrets, redact
+from sample_catalog.llm.secrets import without_secrets
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and their lengths counted anew."""
-    masked = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return without_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,14 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as make it differ from every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,21 +136,23 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, error_rate: fl
     no row, nor have null or empty texts on either side.  Repeated documents and
     repeated items are reported as often as they occur; null keys stay null.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = [docs.mapInArrow(_searcher(held, error_rate), SCHEMA) for held in _blocks(benchmark)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _blocks(benchmark: DataFrame) -> list[Broadcast]:
+    """The benchmark's items with a text, as broadcasts of ``BLOCK_ITEMS`` items or so each."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     block = F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks))
-    found = []
-    for b in range(blocks):
-        held = spark.sparkContext.broadcast([tuple(r) for r in items.filter((block == b) & F.col("text").isNotNull())
-                                            .collect()])
-        found.append(docs.mapInArrow(_searcher(held, error_rate), SCHEMA))
-    return reduce(DataFrame.unionByName, found)
+    return [spark.sparkContext.broadcast([tuple(r) for r in items.filter((block == b) & F.col("text").isNotNull())
+                                          .collect()]) for b in range(blocks)]
 
 
-def _searcher(held, error_rate: float):
+def _searcher(held: Broadcast, error_rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(held.value, error_rate)
         for rows, texts in text_batches(batches, "text"):
@@ -162,6 +165,19 @@ def _searcher(held, error_rate: float):
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """The documents that hold no benchmark item, all columns kept; rows with a null key stay."""
-    found = benchmark_matches(documents, benchmark, error_rate).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """The documents that hold no benchmark item, all columns kept.
+
+    Every row is judged by its own text, whatever its key; null and empty texts stay.
+    """
+    ship_package(documents.sparkSession)
+    for held in _blocks(benchmark):
+        documents = documents.mapInArrow(_clean_rows(held, error_rate), documents.schema)
+    return documents
+
+
+def _clean_rows(held: Broadcast, error_rate: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = Passages(held.value, error_rate)
+        for rows, texts in text_batches(batches, "text"):
+            yield rows.filter(pa.array([not passages.search(body) for body in texts.to_pylist()], pa.bool_()))
+    return run

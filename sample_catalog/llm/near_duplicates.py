@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sample_catalog.llm.batches import flat_bytes, text_batches, written
+from sample_catalog.llm.batches import flat_bytes, text_batches, unused_name, written
 from sample_catalog.llm.fingerprints import likeness
 from sample_catalog.llm.words import WORD_BYTES, hashes, mix, powers, spans
 from sample_catalog.operators.linkage import component_labels
@@ -77,11 +77,15 @@ def shortest_prefix(threshold: float, recall: float, trees: int = TREES, depth:
     return length
 
 
+def compared_text() -> Column:
+    """The text as it is compared: in lower case, null as empty."""
+    return F.lower(F.coalesce("text", F.lit("")))
+
+
 def with_text_key(documents: DataFrame) -> DataFrame:
     """``doc_id, node, text``: lower-case text and its 64-bit hash, which stands for all equal texts."""
-    lower = F.lower(F.coalesce("text", F.lit("")))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(lower).alias("node"),
-                            lower.alias("text"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(compared_text()).alias("node"),
+                            compared_text().alias("text"))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +149,19 @@ def similar_texts(documents: DataFrame, signs: DataFrame, threshold: float, reca
             .select("a", "b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold))
 
 
+def _components(documents: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``doc_id, node, component, links`` of every row."""
+    ship_package(documents.sparkSession)
+    signs = written(with_text_key(documents).mapInArrow(_signatures, "doc_id long, node long, signature binary"),
+                    "document-signatures")
+    links = written(similar_texts(documents, signs, threshold, recall), "text-links")
+    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    return (signs.select("doc_id", "node").join(labels.join(counts, "node"), "node", "left")
+            .select("doc_id", "node", F.coalesce("component", "node").alias("component"),
+                    F.coalesce("links", F.lit(0)).alias("links")))
+
+
 def duplicate_classes(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``doc_id, class_id, links`` of every document.
 
@@ -158,25 +175,21 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8, recall: floa
     included.  A null id gets the class of its text; a class of null ids alone has a
     null ``class_id``.  Repeated rows are returned as often as they occur.
     """
-    ship_package(documents.sparkSession)
-    signs = written(with_text_key(documents).mapInArrow(_signatures, "doc_id long, node long, signature binary"),
-                    "document-signatures")
-    links = written(similar_texts(documents, signs, threshold, recall), "text-links")
-    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    rows = (signs.select("doc_id", "node").join(labels.join(counts, "node"), "node", "left")
-            .select("doc_id", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
+    rows = _components(documents, threshold, recall)
     least = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return rows.join(least, "component").select("doc_id", "class_id", "links")
 
 
-def one_per_class(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The document with the least id of every class, all columns kept.
+def one_per_class(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """One document of every class, all columns kept: the one with the least id, rows without an id coming last.
 
-    Rows that repeat an id count as one.  Rows with a null id stay, as nothing can
-    refer to them.
+    Every row counts with its own text: if an id is repeated with different texts,
+    each of them stays unless another document of its class does.
     """
-    classes = duplicate_classes(documents, threshold)
-    first = classes.filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(documents.filter(F.col("doc_id").isNull()))
+    rows = _components(documents, threshold, recall)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
+    first = rows.groupBy("component").agg(F.min(order).alias("first"))
+    row = unused_name(documents, "row_key")
+    first = first.select(F.xxhash64("first.doc_id", "first.node").alias(row))
+    keyed = documents.withColumn(row, F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(compared_text())))
+    return keyed.join(first, row, "left_semi").dropDuplicates([row, "doc_id"]).select(*documents.columns)

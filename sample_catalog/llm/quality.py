@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sample_catalog.llm.batches import flat_bytes, text_batches
+from sample_catalog.llm.batches import flat_bytes, text_batches, unused_name
 from sample_catalog.llm.words import SPACE_BYTES, hashes, spans
 from sample_catalog.session import ship_package
 
@@ -190,26 +190,27 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 3
     return fit(np.vstack(features), np.concatenate(length), np.array(counts), np.array([r.good for r in found]))
 
 
-def quality_scores(documents: DataFrame, model: LineModel) -> DataFrame:
-    """All columns of ``documents`` and ``quality_score``: the probability of a good label.
+def quality_scores(documents: DataFrame, model: LineModel, name: str = "quality_score") -> DataFrame:
+    """All columns of ``documents`` and ``name``: the probability of a good label.
 
     A null text is scored as an empty one, a single empty line.  Repeated rows are
     scored alike.  A column of that name is replaced.
     """
     ship_package(documents.sparkSession)
-    kept = [c for c in documents.columns if c != "quality_score"]
-    schema = documents.select(*kept).schema.add("quality_score", "double")
+    kept = [c for c in documents.columns if c != name]
+    schema = documents.select(*kept).schema.add(name, "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_batches(batches, "text"):
             features, length, counts = line_features(texts)
             bad, _ = marginals(model, features, counts)
             score = 1 / (1 + np.exp(-np.clip(model.slope * badness(bad, length, counts) + model.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*kept, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*kept, name])
 
     return documents.select(*kept).mapInArrow(run, schema)
 
 
 def good_documents(documents: DataFrame, model: LineModel, least: float) -> DataFrame:
     """The documents whose quality score is ``least`` or more, with their own columns."""
-    return quality_scores(documents, model).filter(F.col("quality_score") >= least).select(*documents.columns)
+    score = unused_name(documents, "quality_score")
+    return quality_scores(documents, model, score).filter(F.col(score) >= least).select(*documents.columns)

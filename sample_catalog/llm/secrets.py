@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sample_catalog.llm.batches import written
+from sample_catalog.llm.batches import unused_name, written
 
 
 @dataclass(frozen=True)
@@ -148,28 +148,29 @@ def _matches(text: Column, rule: SecretRule, order: int) -> Column:
     return F.aggregate(steps, start, add, lambda state: state["spans"])
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """All columns of ``documents`` and ``secrets``: an array of (start, order, end, kind, kept) by start, then rule.
+def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, name: str = "secrets") -> DataFrame:
+    """All columns of ``documents`` and ``name``: an array of (start, order, end, kind, kept) by start, then rule.
 
     ``start`` and ``end`` count characters from 0, the end exclusive; ``order`` is the
     rule's place in ``rules``.  Matches of one rule never overlap, those of
     different rules may.
 
     A null text holds no secret.  Rows with a null or repeated ``doc_id`` are each
-    searched in full.  A column named ``secrets`` is replaced.
+    searched in full.  A column of that name is replaced.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for clause in query for some in clause for t in some})
+    candidate, kinds = unused_name(documents, "candidate"), unused_name(documents, "kinds")
     found = written(candidates(trigram_index(documents, trigrams), rules)
-                    .select(F.col("doc_id").alias("candidate"), "kinds"), "secret-candidates")
-    rows = documents.join(found, documents["doc_id"].eqNullSafe(found["candidate"]), "left")
+                    .select(F.col("doc_id").alias(candidate), F.col("kinds").alias(kinds)), "secret-candidates")
+    rows = documents.join(found, F.col("doc_id").eqNullSafe(F.col(candidate)), "left")
     text = F.col("text")
     spans = []
     for order, rule in enumerate(rules):
-        searched = F.array_contains("kinds", rule.kind) if queries[rule.kind] else text.rlike(rule.pattern)
+        searched = F.array_contains(kinds, rule.kind) if queries[rule.kind] else text.rlike(rule.pattern)
         spans.append(F.when(searched, _matches(text, rule, order)))
     every = F.array_sort(F.flatten(F.array_compact(F.array(*spans))))
-    return rows.withColumn("secrets", every).drop("candidate", "kinds")
+    return rows.withColumn(name, every).drop(candidate, kinds)
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
@@ -183,3 +184,12 @@ def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(secrets, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(secrets) > 0, masked).otherwise(text)
+
+
+def without_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """All documents and columns, with the secrets in ``text`` masked; ``n_chars``, if there, counts the new text."""
+    secrets = unused_name(documents, "secrets")
+    masked = find_secrets(documents, rules, secrets).withColumn("text", redact(F.col("text"), F.col(secrets)))
+    if "n_chars" in documents.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return masked.select(*documents.columns)
