@@ -4,7 +4,8 @@ Each returns the path it wrote.  Inputs are read from ``root`` (a folder of
 tables); outputs go under ``out`` and never replace what was read.  Jobs that
 change records start from the latest snapshot committed under ``out``, and from
 the table in ``root`` if there is none, so each keeps the changes of those
-before it.
+before it.  While one of them runs, another that would start from the same
+snapshot is refused.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import identifiers, objects, updates, upload
 from sample_catalog.operators.extract import annotate
-from sample_catalog.sources.snapshots import find_snapshot, latest_snapshot, write_snapshot, write_upload_csv
+from sample_catalog.sources.snapshots import (claim_next, find_snapshot, latest_snapshot, snapshot_name, write_snapshot,
+                                              write_upload_csv)
 from sample_catalog.sources.tables import read_dictionary, read_records, read_table, table_path
 
 
@@ -22,6 +24,12 @@ def current_records(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_records(spark, latest_snapshot(f"{out}/records") or table_path(root, "records"))
 
 
+def claimed_records(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
+    """The current records, after claiming for ``name`` the right to build the next snapshot on them."""
+    claim_next(spark, f"{out}/records", name)
+    return current_records(spark, root, out)
+
+
 def _finished(out: str, name: str | None) -> str | None:
     """Path of the committed records snapshot ``name``, if there is one."""
     path, committed = find_snapshot(f"{out}/records", name) if name else ("", False)
@@ -32,7 +40,8 @@ def publish_upsert(spark: SparkSession, root: str, out: str, name: str | None =
     """Apply the uploads to the records and write the result as a new records snapshot."""
     if done := _finished(out, name):
         return done
-    records = current_records(spark, root, out)
+    name = name or snapshot_name()
+    records = claimed_records(spark, root, out, name)
     merged = updates.upsert_uploads(records, read_table(spark, root, "submissions"),
                                     read_dictionary(spark, table_path(root, "dictionary")))
     return write_snapshot(merged, f"{out}/records", name)
@@ -42,7 +51,8 @@ def publish_allocation(spark: SparkSession, root: str, out: str, name: str | Non
     """Issue ids to valid requests and write the records with the stub records added."""
     if done := _finished(out, name):
         return done
-    records = current_records(spark, root, out)
+    name = name or snapshot_name()
+    records = claimed_records(spark, root, out, name)
     stubs = identifiers.allocate_ids(records, read_table(spark, root, "id_requests")).drop("request_id")
     return write_snapshot(records.unionByName(stubs, allowMissingColumns=True), f"{out}/records", name)
 
@@ -51,7 +61,8 @@ def publish_copies(spark: SparkSession, root: str, out: str, name: str | None =
     """Apply valid annotation copies and write the records as a new snapshot."""
     if done := _finished(out, name):
         return done
-    records = current_records(spark, root, out)
+    name = name or snapshot_name()
+    records = claimed_records(spark, root, out, name)
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = read_dictionary(spark, table_path(root, "dictionary"))
     cells = updates.copy_annotations(records, pairs, dictionary, overwrite=None)
@@ -78,15 +89,18 @@ def publish_ledger(spark: SparkSession, root: str, out: str, name: str) -> str:
     its ids are never issued again, and a rerun under the same name adds the
     records that are missing.
     """
-    log = latest_snapshot(f"{out}/ledger")
-    issued = spark.read.parquet(log) if log else read_table(spark, root, "issued_ids")
-    requests, records = read_table(spark, root, "id_requests"), current_records(spark, root, out)
-    ledger = write_snapshot(identifiers.issue_ledger(issued, requests, records), f"{out}/ledger", name)
-    if not _finished(out, name):
-        served = (spark.read.parquet(ledger).join(requests, "request_id")
-                  .select("molecular_id", "redcap_data_access_group").dropDuplicates(["molecular_id"])
-                  .join(records, "molecular_id", "left_anti"))
-        write_snapshot(records.unionByName(served, allowMissingColumns=True), f"{out}/records", name)
+    ledger, listed = find_snapshot(f"{out}/ledger", name)
+    if listed and _finished(out, name):
+        return ledger
+    requests, records = read_table(spark, root, "id_requests"), claimed_records(spark, root, out, name)
+    if not listed:
+        log = claim_next(spark, f"{out}/ledger", name)
+        issued = spark.read.parquet(log) if log else read_table(spark, root, "issued_ids")
+        ledger = write_snapshot(identifiers.issue_ledger(issued, requests, records), f"{out}/ledger", name)
+    served = (spark.read.parquet(ledger).join(requests, "request_id")
+              .select("molecular_id", "redcap_data_access_group").dropDuplicates(["molecular_id"])
+              .join(records, "molecular_id", "left_anti"))
+    write_snapshot(records.unionByName(served, allowMissingColumns=True), f"{out}/records", name)
     return ledger
 
 

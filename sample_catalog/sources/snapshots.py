@@ -8,6 +8,10 @@ time, so the latest committed snapshot is the greatest name with a success
 marker.  A rerun under the same name returns the committed snapshot; if an
 earlier attempt was stopped, it writes its rows beside it, under the name
 with a number, and leaves the unfinished folder alone.
+
+Jobs that build a snapshot on the latest one first claim the place after it, in
+a small file that only one run can create.  Two runs can therefore never start
+from the same snapshot, so neither loses the other's changes.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_name(now: dt.datetime | None = None) -> str:
@@ -85,8 +90,52 @@ def write_snapshot(df: DataFrame, base: str, name: str | None = None, partition_
     return path
 
 
+def _claim_path(base: str, latest: str | None) -> str:
+    """The file that names the run which builds on snapshot ``latest``."""
+    return f"{base.rstrip('/')}/_next/{latest.rstrip('/').rsplit('/', 1)[-1] if latest else 'first'}"
+
+
+def _claimed_by(base: str, latest: str | None) -> str | None:
+    """Name of the snapshot that has the place after ``latest``, or None."""
+    import pyarrow.fs as pafs
+
+    fs, path = file_system(_claim_path(base, latest))
+    if fs.get_file_info(path).type != pafs.FileType.File:
+        return None
+    with fs.open_input_stream(path) as file:
+        return file.read().decode()
+
+
+def claim_next(spark: SparkSession, base: str, name: str) -> str | None:
+    """Reserve the place after the latest snapshot under ``base`` for ``name``; returns the latest one's path.
+
+    Raises ``RuntimeError`` if another run holds the place: it is still running, or it
+    was stopped and has to be run again under its name first.  A rerun under the
+    same name keeps its claim.  A name that is already written is a ``ValueError``.
+    """
+    if find_snapshot(base, name)[1]:
+        raise ValueError(f"snapshot {name!r} of {base} is already written; choose another name")
+    latest = latest_snapshot(base)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_claim_path(base, latest))
+    try:
+        file = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+        file.write(name.encode())
+        file.close()
+    except Py4JJavaError:
+        holder = _claimed_by(base, latest)
+        if holder is None:
+            raise
+        if holder != name:
+            raise RuntimeError(f"run {holder!r} is building on {latest or 'the first records'}; wait for it, or run it "
+                               f"again under that name if it was stopped") from None
+    return latest
+
+
 def latest_snapshot(base: str) -> str | None:
-    """Path of the latest committed snapshot under ``base``, or None."""
+    """Path of the latest committed snapshot under ``base``, or None.
+
+    It is the one with the greatest name, or the last of those built on it.
+    """
     import pyarrow.fs as pafs
 
     fs, root = file_system(base)
@@ -97,6 +146,11 @@ def latest_snapshot(base: str) -> str | None:
     for name in reversed(names):
         path = f"{base.rstrip('/')}/{name}"
         if _exists(path)[1]:
+            while follower := _claimed_by(base, path):
+                following, committed = find_snapshot(base, follower)
+                if not committed:
+                    break
+                path = following
             return path
     return None
 

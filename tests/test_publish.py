@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from sample_catalog.plans import publish, updates
-from sample_catalog.sources.snapshots import latest_snapshot, write_snapshot
+from sample_catalog.sources.snapshots import claim_next, latest_snapshot, write_snapshot
 from tests.support import table_dir
 
 
@@ -53,6 +53,31 @@ def test_each_record_job_builds_on_the_one_before(spark):
     assert copied.select("molecular_id").exceptAll(second).isEmpty() and copied.count() == second.count()
 
 
+def test_second_writer_is_refused(spark):
+    out, folder = tempfile.mkdtemp(prefix="publish-"), table_dir("sf0.001")
+    base = f"{out}/records"
+    assert claim_next(spark, base, "b") is None  # run b has begun
+    with pytest.raises(RuntimeError, match="'b'"):
+        publish.publish_allocation(spark, folder, out, name="c")
+    assert latest_snapshot(base) is None
+    first = publish.publish_upsert(spark, folder, out, name="b")  # b again, to its end
+    second = publish.publish_allocation(spark, folder, out, name="a")
+    assert latest_snapshot(base) == second  # built on b, though its name sorts before
+    assert claim_next(spark, base, "d") == claim_next(spark, base, "d") == second != first
+    with pytest.raises(ValueError):
+        claim_next(spark, base, "a")
+
+
+def test_ledger_never_issues_an_id_twice(spark):
+    out, folder = tempfile.mkdtemp(prefix="publish-"), table_dir("sf0.001")
+    first = publish.publish_ledger(spark, folder, out, name="1")
+    assert publish.publish_ledger(spark, folder, out, name="1") == first
+    before, after = (spark.read.parquet(p) for p in (first, publish.publish_ledger(spark, folder, out, name="2")))
+    assert after.select("molecular_id", "request_id").exceptAll(before.select("molecular_id", "request_id")).isEmpty()
+    ids = spark.read.parquet(latest_snapshot(f"{out}/records")).select("molecular_id")
+    assert ids.count() == ids.distinct().count()
+
+
 def test_other_publishers(spark):
     out = tempfile.mkdtemp(prefix="publish-")
     folder = table_dir("sf0.001")
