@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sample_catalog.llm import near_duplicates
 from sample_catalog.llm.decontamination import benchmark_matches, best_match, without_benchmark
 from sample_catalog.llm.fingerprints import fingerprint, likeness, signatures
 from sample_catalog.llm.near_duplicates import duplicate_classes, one_per_class
@@ -96,6 +97,24 @@ def test_near_copies_share_a_class_like_brute_force(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: root(i) for i in range(len(rows))}
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 16])
+def test_copies_that_only_their_original_joins(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    random = np.random.default_rng(5)
+    original = [f"w{w}" for w in range(300)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 301):
+        copy = list(original)
+        for at in random.choice(49, 6, replace=False):
+            copy[6 * at + 3] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    alike = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert alike[0] == 300
+    found = duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and {r.doc_id: r.links for r in found} == dict(enumerate(alike))
+
+
 def test_context_trie_is_a_distribution():
     symbols, ends, _, _ = tokens(closed(pa.array([STORY, "", "Abc  abd"], pa.large_string())))
     keys, counts = counted(grams(symbols, ends))
