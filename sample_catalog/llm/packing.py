@@ -61,18 +61,21 @@ class WordTokenizer:
     Texts are cut at white space and after letters that punctuation follows, places
     that no token crosses.  The ids of each such word are stored under a 64-bit hash in
     a table of fixed size, in which a new word replaces the one that has its slot, so
-    memory is bounded and only new words are encoded.
+    memory is bounded and only new words are encoded.  A text that names a special
+    token of the tokenizer is encoded whole, so the name gives that token's id.
     """
 
     SLOT_BITS, STORED_IDS = 21, 1 << 23
-    SIMPLE = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-`{-~]+")  # one kind of characters, no apostrophe
+    # one kind of characters, no apostrophe; superscripts and fractions are word characters but no letters
+    SIMPLE = re.compile(r"[^\W\d_²³¹¼½¾]+|[!-&(-/:-@\[-`{-~]+")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # a word in lower case may look like a special token
         self.forget()
 
     def forget(self) -> None:
@@ -92,8 +95,23 @@ class WordTokenizer:
                 pass
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of a text that names special tokens."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        found = self.by_words(texts)
+        for name in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, name).to_numpy(zero_copy_only=False)).tolist():
+                found[i] = self.encode_whole(texts[i].as_py())
+        return found
+
+    def by_words(self, texts: pa.Array) -> list[bytes]:
+        """The same for texts that name no special token."""
         data, cuts = flat_bytes(texts)
         data = LOWER[data]
         letters, inside = LETTER[data], ~BREAK[data]
@@ -114,7 +132,7 @@ class WordTokenizer:
                 self.forget()
                 if total > len(self.ids):
                     self.ids = np.zeros(total, np.uint32)
-                return self(texts)
+                return self.by_words(texts)
             self.ids[self.used:self.used + total] = [i for ids in found for i in ids]
             starts = self.used + np.cumsum(lengths) - lengths
             self.used += total

@@ -202,8 +202,7 @@ def test_word_tokenizer_equals_the_whole_text(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(TOKENIZER)
-    whole.encode_special_tokens = True
-    texts = ["", " ", "don't STOP!!!  I'LL go\tnow", "É é ΣΑΣ ﬁn", "x\x1cy 12,3.5%", "«hé», “x”…", "<|endoftext|>b", "a,b;c--d_e"]
+    texts = ["m² km² cm³ x¹ a½ ¼b 3¾", "ª º µ", "A<|endoftext|>b <|ENDOFTEXT|>", "", " ", "don't STOP!!!  I'LL go\tnow", "É é ΣΑΣ ﬁn", "x\x1cy 12,3.5%", "«hé», “x”…", "<|endoftext|>b", "a,b;c--d_e"]
     found = WordTokenizer(TOKENIZER)(pa.array(texts, pa.large_string()))
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
