@@ -104,18 +104,20 @@ def block_scores(urls: DataFrame, model: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` of every page's url.
 
-    The longest rule that fits decides; other urls are blocked if their score
+    The longest rule that fits host and path decides; other urls are blocked if the
+    score of all their characters, from the scheme to the query and fragment,
     exceeds the threshold half way between the mean scores of blocked and of
     allowed urls.  Models and means come from all urls that a rule decides.
 
-    A null url, or one without ``://``, has an empty host and path, fits no rule and
-    is judged as an empty text.  If no rule allows or none blocks any url, there is
+    A null url, or one without ``://``, has an empty host and path and fits no rule;
+    a null url is judged as an empty text.  If no rule allows or none blocks any url, there is
     nothing to tell them apart by and urls without a rule are allowed.  Repeated
     rows are judged alike; other columns are ignored.
     """
-    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                         F.coalesce("url", F.lit("")).alias("url"))
     ruled = (split.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-             .select("page_id", "host", "path", F.concat("host", "path").alias("url"), "fit.rule", "fit.verdict"))
+             .select("page_id", "host", "path", "url", "fit.rule", "fit.verdict"))
     known = ruled.filter(F.col("verdict").isNotNull())
     scores = written(block_scores(ruled, character_model(known)), "url-scores")
     means = dict(known.join(scores, "url").groupBy("verdict").agg(F.avg("score")).collect())

@@ -52,6 +52,14 @@ def test_url_verdicts(spark):
     assert judge_urls(rows.limit(0), rules).count() == 0
 
 
+def test_url_verdicts_read_the_whole_url(spark):
+    rules = (Rule("net", "/", "block"), Rule("org", "/", "allow"))
+    urls = ["http://a.net/go?to=cheap-pills", "http://a.org/go?to=library-books", "http://a.example/go?to=cheap-pills",
+            "http://a.example/go?to=library-books", "cheap-pills", "library-books"]
+    found = {r.page_id: r.verdict for r in judge_urls(pages(spark, [(i, u, None) for i, u in enumerate(urls)]), rules).collect()}
+    assert [found[i] for i in range(2, 6)] == ["block", "allow", "block", "allow"]
+
+
 def test_archives_read_back(spark):
     rows = [(1, "http://a/ \r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (5, "u", ""), (None, "u", ""),
             (7, "u", "long " * 400_000), (7, "u", "long " * 400_000)]
