@@ -3,8 +3,9 @@
 A site repeats its template on every page and its articles on one.  Pages are
 cut into text blocks; every element that encloses blocks is hashed as written;
 Spark counts, per host, how many different texts each such subtree appears
-with; and subtrees that recur beyond a limit are deleted.  Copies of one page
-count once, so a text published under several addresses survives.  Elements
+with; and subtrees that recur on a share of the host's texts are deleted.  Inside
+articles that share is much higher, since articles also quote the same passages.
+Copies of one page count once, so a text published under several addresses survives.  Elements
 whose tag or class already declares them as page furniture go first, and never
 reach the count.
 """
@@ -48,7 +49,7 @@ GROUPS = frozenset(("div", "section", "ul", "ol", "dl", "table", "figure", "deta
 SPACED = frozenset(("br", "td", "th", "img"))
 
 PARTS_SCHEMA = ("row long, page_id long, url string, blocks array<string>, "
-                "groups array<struct<subtree: long, first: int, last: int>>, content long")
+                "groups array<struct<subtree: long, first: int, last: int>>, in_article boolean, content long")
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -61,8 +62,9 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(words) and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
-def text_blocks(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
-    """The text blocks of a page, and (source, first block, end block) of each element that groups some.
+def text_blocks(page: str) -> tuple[list[str], list[tuple[str, int, int]], bool]:
+    """The text blocks of a page, (source, first block, end block) of each element that groups some, and
+    whether the blocks are those of article elements.
 
     Only blocks inside article elements count if there are any, else those
     inside main, else all.
@@ -137,7 +139,7 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
         groups = [(source, new[inside[0]], new[inside[-1]] + 1) for source, first, last in groups
                   if (inside := [i for i in range(first, last) if i in new])]
         blocks = [blocks[i] for i in kept]
-    return blocks, groups
+    return blocks, groups, level == 2
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,35 +152,42 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [text_blocks(page) for page in pages.to_pylist()]
         yield pa.RecordBatch.from_arrays([
             pa.array(range(row, row + len(found)), pa.int64()), rows.column("page_id"), rows.column("url"),
-            pa.array([blocks for blocks, _ in found], pa.list_(pa.string())),
+            pa.array([blocks for blocks, _, _ in found], pa.list_(pa.string())),
             pa.array([[{"subtree": number(source), "first": first, "last": last} for source, first, last in groups]
-                      for _, groups in found], pa.list_(subtree)),
-            pa.array([number("\n".join(blocks)) for blocks, _ in found], pa.int64())],
-            names=["row", "page_id", "url", "blocks", "groups", "content"])
+                      for _, groups, _ in found], pa.list_(subtree)),
+            pa.array([in_article for _, _, in_article in found], pa.bool_()),
+            pa.array([number("\n".join(blocks)) for blocks, _, _ in found], pa.int64())],
+            names=["row", "page_id", "url", "blocks", "groups", "in_article", "content"])
         row += len(found)
 
 
-def main_text(pages: DataFrame, recurs: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, recurs: int = 5, share: float = 0.05, article_share: float = 0.5) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page (``page_id, url, html``).
 
     The text is its blocks in page order, joined by an empty line, with character
     references decoded and white space inside a block made one space.  Subtrees
-    found with at least ``recurs`` different texts of the same host are left out.
+    found with at least ``recurs`` different texts of the same host are left out, if
+    these are also a ``share`` of all its different texts, or an ``article_share``
+    where the page's text stands in article elements.
 
     A null or empty html, or one without text, gives an empty text.  Pages with
-    a null or unusable url form one host.  Repeated rows are returned as often
+    a null or unusable url belong to no site, so nothing is counted for them.  Repeated rows are returned as often
     as they occur; other columns are ignored.
     """
     ship_package(pages.sparkSession)
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                           F.col("html").alias("html"))
     parts = written(source.mapInArrow(_parts, PARTS_SCHEMA), "page-parts")
-    held = parts.select("row", host_of(F.col("url")).alias("host"), "content", F.explode("groups").alias("g"))
+    sited = parts.withColumn("host", host_of(F.col("url"))).filter("host != ''")
+    hosts = sited.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
+    held = sited.select("row", "host", "in_article", "content", F.explode("groups").alias("g"))
     template = (held.select("host", F.col("g.subtree").alias("subtree"), "content").distinct()
                 .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("texts"))
-                .filter(F.col("texts") >= recurs).select("host", "subtree"))
-    cut = written(held.select("row", "host", F.col("g.subtree").alias("subtree"), "g.first", "g.last")
-           .join(template, ["host", "subtree"])
+                .filter(F.col("texts") >= recurs).join(hosts, "host")
+                .filter(F.col("texts") >= share * F.col("host_texts"))
+                .select("host", "subtree", (F.col("texts") >= article_share * F.col("host_texts")).alias("everywhere")))
+    cut = written(held.select("row", "host", "in_article", F.col("g.subtree").alias("subtree"), "g.first", "g.last")
+           .join(template, ["host", "subtree"]).filter(F.col("everywhere") | ~F.col("in_article"))
            .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("cuts")), "template-cuts")
     kept = F.filter("blocks", lambda block, i: ~F.exists(
         "cuts", lambda c: (c["first"] <= i) & (i < c["last"])))

@@ -37,6 +37,17 @@ def test_template_of_a_site_is_removed(spark):
     assert main_text(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_passages_that_few_pages_share_stay(spark):
+    quote, box = "<blockquote><p>a famous line</p></blockquote>", "<div><p>Written by our staff</p></div>"
+    rows = [(i, f"http://a.example/{i}", f"<article><p>story {i}</p>{quote if i < 30 else ''}{box}</article>")
+            for i in range(120)]
+    rows += [(200 + i, f"http://b.example/{i}", f"<body><p>story {i}</p>{quote if i < 5 else ''}</body>") for i in range(120)]
+    rows += [(400 + i, None, f"<body><p>story {i}</p>{quote}</body>") for i in range(6)]
+    texts = {r.page_id: r.text for r in main_text(pages(spark, rows)).collect()}
+    assert texts[3] == "story 3\n\na famous line" and texts[90] == "story 90"
+    assert texts[203] == texts[403] == "story 3\n\na famous line"
+
+
 def test_url_verdicts(spark):
     rules = (Rule("net", "/", "block"), Rule("good.net", "/en/", "allow"), Rule("org", "/", "allow"))
     urls = ["http://casino-win.net/x", "https://WWW.good.net/en/a?q=1", "http://good.net/de/", "http://library.org/books#a",
