@@ -4,7 +4,10 @@ Common words (articles, prepositions, auxiliaries) occur all over running text
 and hardly in menus or tables.  After every run of them the next content words
 form a chain, and the hashes of all chains are the document's fingerprint
 (Theobald et al., "SpotSigs: robust and efficient near duplicate detection in
-large web collections", SIGIR 2008).  Two sets are compared by Jaccard
+large web collections", SIGIR 2008).  Long stretches without a common word, as
+in lists, code and other languages, give the chain with the least hash of every
+few neighbouring ones (Schleimer et al., "Winnowing: local algorithms for
+document fingerprinting", SIGMOD 2003).  Two sets are compared by Jaccard
 similarity, but only where their sizes allow a similarity that matters.
 """
 
@@ -23,6 +26,18 @@ ANCHORS = (
     "que qui sa se ses son sont sur un une "
     "al como con del el ella era es esta este la las lo los más no para pero por que se sin su sus una y").split()
 CHAIN = 2
+STRETCH = 12  # content words in a row that count as a long stretch
+WINDOW = 8  # neighbouring chains of a long stretch, of which one is a signature
+
+
+def stretch_signatures(marked: Column) -> Column:
+    """Hashes of chains from all over the long stretches of a text whose common words are marks (^)."""
+    stretches = F.regexp_extract_all(marked, F.lit(rf"\^((?: ++[^ ^]++){{{STRETCH},}}+)"), F.lit(1))
+    words = F.transform(stretches, lambda stretch: F.split(F.trim(stretch), " +"))
+    chains = F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(1), F.size(w) - CHAIN + 1), lambda i: F.hash(F.array_join(F.slice(w, i, CHAIN), " "))))
+    return F.flatten(F.transform(chains, lambda c: F.transform(
+        F.sequence(F.lit(1), F.size(c) - WINDOW + 1), lambda i: F.array_min(F.slice(c, i, WINDOW)))))
 
 
 def signatures(text: Column) -> Column:
@@ -35,10 +50,10 @@ def signatures(text: Column) -> Column:
     anchors = "|".join(sorted(set(ANCHORS)))
     text = F.coalesce(text, F.lit(""))
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.concat(F.lit("^"), F.regexp_replace(plain, rf"(?: (?:{anchors})(?= ))+", " ^"))
+    marked = F.concat(F.lit("^"), F.regexp_replace(plain, rf"(?: (?:{anchors})(?= ))++", " ^"))
     word = r" ++[^ ^]++(?: \^)?+"
     chains = F.regexp_extract_all(marked, F.lit(rf"\^(?=((?:{word}){{1,{CHAIN}}}))"), F.lit(1))
-    hashed = F.transform(chains, lambda c: F.hash(F.regexp_replace(c, r"[ ^]+", " ")))
+    hashed = F.concat(F.transform(chains, lambda c: F.hash(F.regexp_replace(c, r"[ ^]+", " "))), stretch_signatures(marked))
     return F.array_sort(F.array_distinct(F.when(F.size(hashed) > 0, hashed).otherwise(F.array(F.hash(text)))))
 
 

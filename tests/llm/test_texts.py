@@ -198,6 +198,16 @@ def test_fingerprints(spark, odd):
     assert np.isclose(near(1, 7), len(a & b) / len(a | b))
 
 
+def test_fingerprints_of_texts_without_common_words(spark):
+    first, second = ([f"{kind}{i}" for i in range(60)] for kind in ("bolt", "lamp"))
+    texts = [first, ["other", *first[1:]], [*first[:2], *second], ["слово", *first]]
+    rows = spark.createDataFrame([(" ".join(first), " ".join(t)) for t in texts], "a string, b string")
+    near = [r.n for r in rows.select(likeness(signatures(F.col("a")), signatures(F.col("b"))).alias("n")).collect()]
+    assert near[0] == 1 and 0.7 < near[1] < 1 and near[2] < 0.2 and 0.7 < near[3] < 1
+    long = spark.createDataFrame([("the " * 50_000 + "end",), ("bolt lamp " * 50_000,)], "text string")
+    assert all(r.n for r in long.select(F.size(signatures(F.col("text"))).alias("n")).collect())
+
+
 def test_word_tokenizer_equals_the_whole_text(spark):
     from tokenizers import Tokenizer
 
