@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sample_catalog.llm.alignment import align_texts, aligned_with_support
 from sample_catalog.llm.archives import archive_round_trip
 from sample_catalog.llm.decontamination import benchmark_matches
 from sample_catalog.llm.extraction import main_text
@@ -15,6 +16,7 @@ from sample_catalog.llm.packing import pack_documents
 from sample_catalog.llm.quality import quality_scores, train_quality_model
 from sample_catalog.llm.scoring import score_texts
 from sample_catalog.llm.secrets import find_secrets
+from sample_catalog.llm.sharding import shard_by_size
 from sample_catalog.llm.urls import Rule, judge_urls
 
 # Sites decided by hand: a host with its subdomains, below a path.
@@ -91,3 +93,21 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return score_texts(table(spark, folder, "documents"), held_out)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual those links are."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_texts(table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned_with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, and their places there."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    return shard_by_size(documents, size, 40).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
