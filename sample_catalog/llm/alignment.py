@@ -33,7 +33,7 @@ from sample_catalog.session import ship_package
 
 # How byte-level tokenizers split a text before they join bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 # Pairs looked up in memory, about 50 MB in an executor; rarer ones are joined.
 COMMON_PAIRS = 1_000_000
 SCHEMA = ("row long, {key}, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -115,8 +115,8 @@ class Aligner:
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         self.sides = [(side, pa.array(side.bytes, pa.large_binary())) for side in (a, b)]
-        self.written = [pa.array([f"{i}{mark}" for mark in marks for i in range(len(side.bytes))], pa.large_string())
-                        for side, marks in ((a, ",|"), (b, ",;"))]
+        self.written = pa.array([f"{i}{mark}" for side, marks in ((a, ",|"), (b, ",;"))
+                                 for mark in marks for i in range(len(side.bytes))], pa.large_string())
 
     def tokens(self, pieces: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
         """Per tokenizer (piece, id, byte end in the piece) of every token, and which pieces the tokens spell."""
@@ -164,7 +164,7 @@ class Aligner:
         for (_, ids, _), at, last, (side, _) in zip(sides, place, lasts, self.sides):
             token[at] = total + ids + last * len(side.bytes)
             total += 2 * len(side.bytes)
-        data, ends = flat_bytes(pc.take(pa.concat_arrays(self.written), pa.array(token)))
+        data, ends = flat_bytes(pc.take(self.written, pa.array(token)))
         per_piece = sum(np.bincount(parent, minlength=n_pieces) for parent, _, _ in sides)
         return _strings(data, ends[_before(per_piece)])
 
