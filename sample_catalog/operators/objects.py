@@ -72,6 +72,21 @@ def objects_per_record(current: DataFrame) -> DataFrame:
                  F.max("hi").alias("last_modified")))
 
 
+def tagged_objects(current: DataFrame, stored: DataFrame,
+                   names: Sequence[str] = ("molecular_id", "stage", "omics_type", "file_type")) -> DataFrame:
+    """Every object, listed or tagged since, with the tags it now carries: ``bucket, key``, the named tags, ``copied``.
+
+    ``stored`` holds the tags that copies gave (``bucket, key, tags``).  They replace all tags of the
+    listing, so a tag the copy did not give is null; ``copied`` marks these objects.
+    """
+    listed = current.select("bucket", "key", *[
+        (col(name) if name in current.columns else F.lit(None).cast("string")).alias(f"__{name}") for name in names])
+    copied = F.col("tags").isNotNull()
+    return (listed.join(stored.select("bucket", "key", "tags"), ["bucket", "key"], "full_outer")
+            .select("bucket", "key", *[F.when(copied, F.col("tags")[name]).otherwise(F.col(f"`__{name}`")).alias(name)
+                                       for name in names], copied.alias("copied")))
+
+
 def _record_keys(records: DataFrame, config: CatalogConfig) -> DataFrame:
     return records.select(col(config.key).alias("__key"))
 

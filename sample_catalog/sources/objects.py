@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sample_catalog.sources.snapshots import file_system
+
 # Stored types of listing and summary columns; other columns stay text.
 LISTING_TYPES = {"size": "bigint", "last_modified": "timestamp", "listed_at": "timestamp"}
 SUMMARY_TYPES = {"n_objects": "bigint", "total_size": "bigint", "generated_at": "timestamp"}
@@ -39,36 +41,21 @@ CSV_OPTIONS = {
 }
 
 
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" in root:
-        fs, base = pafs.FileSystem.from_uri(root)
-    else:
-        fs, base = pafs.LocalFileSystem(), root
-    return fs, base.rstrip("/")
-
-
 def _uri(root: str, path: str) -> str:
-    if "://" in root:
-        scheme = root.split("://", 1)[0]
-        return f"{scheme}://{path}"
-    return path
+    scheme, separator, _ = root.partition("://")
+    return f"{scheme}://{path}" if separator else path
 
 
 def find_files(root: str, folder: str, pattern: str) -> list[tuple[str, str]]:
     """(logical file, data file) pairs under ``root/folder`` whose name matches a glob.
 
-    A logical file that is a folder contributes each visible part file inside it.
+    A logical file that is a folder contributes each visible part file inside it.  A missing folder is an error.
     """
     import pyarrow.fs as pafs
 
-    fs, base = _filesystem(root)
+    fs, base = file_system(root)
     top = f"{base}/{folder}".rstrip("/")
-    try:
-        entries = fs.get_file_info(pafs.FileSelector(top, recursive=False))
-    except FileNotFoundError:
-        return []
+    entries = fs.get_file_info(pafs.FileSelector(top, recursive=False))
     out = []
     for e in sorted(entries, key=lambda e: e.path):
         if not fnmatch.fnmatchcase(e.base_name, pattern):
@@ -105,9 +92,7 @@ def read_headers(spark: SparkSession, root: str, paths: list[str]) -> dict[str,
     def heads(batches):
         import pandas as pd
 
-        from sample_catalog.sources.objects import _filesystem, _first_line_names
-
-        fs, _ = _filesystem(root)
+        fs, _ = file_system(root)
         for pdf in batches:
             yield pd.DataFrame({"path": pdf["path"],
                                 "header": [list(_first_line_names(fs, p)) for p in pdf["path"]]})

@@ -155,6 +155,18 @@ def latest_snapshot(base: str) -> str | None:
     return None
 
 
+def committed_snapshots(base: str) -> list[str]:
+    """Paths of all committed snapshots under ``base``, by name."""
+    import pyarrow.fs as pafs
+
+    fs, root = file_system(base)
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return []
+    names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(root)) if i.base_name.startswith("snapshot="))
+    paths = [f"{base.rstrip('/')}/{name}" for name in names]
+    return [path for path in paths if _exists(path)[1]]
+
+
 def write_upload_csv(df: DataFrame, path: str) -> str:
     """Write an upload-ready frame as CSV part files with a header, for import.
 

@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sample_catalog.operators.copying import copy_and_tag
-from sample_catalog.operators.objects import plan_object_copy
+from sample_catalog.operators.objects import plan_object_copy, tagged_objects
 from sample_catalog.sources.objects import read_object_listing, read_object_summary
+from sample_catalog.sources.tags import read_tags
 
 
 def _write(path, text):
@@ -114,3 +116,33 @@ def test_vocabulary_readers(spark):
     _write(f"{root}/values.json", '[{"Annotation": "sex", "Value": "male"}, {"Annotation": null, "Value": "x"}]')
     rows = read_value_half(spark, f"{root}/values.json", document=True).collect()
     assert [(r["Annotation"], r["Value"], r["bioScale"]) for r in rows] == [("sex", "male", None), (None, "x", None)]
+
+
+def test_copied_objects_are_found_by_their_tags(spark):
+    root, store = tempfile.mkdtemp(prefix="buckets-"), tempfile.mkdtemp(prefix="tags-") + "/store"
+    for name in ("a", "b", "c"):
+        _write(f"{root}/in/{name}", name)
+    columns = "molecular_id string, s3Bucket string, s3Prefix string, s3DestinationBucket string, s3DestinationPrefix string, stage string"
+    # listing and manifest rows made up for the test
+    listing = spark.createDataFrame([("out", "x/a", "M9", "raw", "rna"), ("out", "x/z", None, "", "rna")],
+                                    "bucket string, key string, molecular_id string, stage string, omics_type string")
+    first = plan_object_copy(spark.createDataFrame(
+        [("M1", "in", "a", "out", "x/a", None), ("M2", "in", "b", "out", "x/b", "qc"), ("", "in", "c", "out", "x/c", "qc")], columns))
+
+    def tags():
+        return {(r.bucket, r.key): tuple(r)[2:] for r in tagged_objects(listing, read_tags(spark, store)).collect()}
+
+    assert tags() == {("out", "x/a"): ("M9", "raw", "rna", None, False), ("out", "x/z"): (None, "", "rna", None, False)}
+    want = {("out", "x/a"): ("M1", None, None, None, True), ("out", "x/b"): ("M2", "qc", None, None, True),
+            ("out", "x/z"): (None, "", "rna", None, False)}
+    for _ in range(2):  # copying again changes nothing
+        assert copy_and_tag(first, root, tag_store=store).filter("error IS NOT NULL").count() == 1
+        assert tags() == want
+    again = plan_object_copy(spark.createDataFrame([("M3", "in", "b", "out", "x/b", None)], columns))
+    copy_and_tag(again, root, tag_store=store)
+    assert tags() == want | {("out", "x/b"): ("M3", None, None, None, True)}
+
+
+def test_missing_listing_folder_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        read_object_listing(spark, tempfile.mkdtemp(prefix="listing-") + "/no-such-folder", all_buckets=True)
