@@ -17,12 +17,14 @@ class Level:
 
     ``key`` is the id column of the level, ``forms`` the dictionary forms whose
     fields describe the level, and ``ignored`` the id columns that are fetched
-    with the level but never compared (parents and children).
+    with the level but never compared (parents and children).  ``labels`` are
+    columns of the shared forms that name the entity elsewhere, so each entity has one.
     """
 
     key: str
     forms: tuple[str, ...]
     ignored: tuple[str, ...]
+    labels: tuple[str, ...] = ()
 
 
 # Forms every level shares: the record key form and the id form.
@@ -39,6 +41,7 @@ DEFAULT_LEVELS = {
         "biospecimen_id",
         SHARED_FORMS + ("rep_specimen_acquisition", "biomarkersleukemia"),
         ("subject_id", "ext_biospecimen_id", "assay_material_id", "molecular_id"),
+        ("ext_biospecimen_id",),
     ),
     "assay_material_id": Level(
         "assay_material_id",

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import objects as ops
-from sample_catalog.sources.tables import read_records, read_table, table_path
+from sample_catalog.operators.release import release_objects, write_packages
+from sample_catalog.session import fresh_path
+from sample_catalog.sources.tables import read_dictionary, read_records, read_table, table_path
 
 
 def _listing(spark, root):
@@ -78,3 +80,12 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
 def plan_object_copy(spark: SparkSession, root: str) -> DataFrame:
     """Copy instructions with tag maps built from the manifest."""
     return ops.plan_object_copy(read_table(spark, root, "manifest"))
+
+
+def project_release_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The data packages of all projects, written to the work folder and read back."""
+    listing = _listing(spark, root).drop("storage_class")
+    objects = release_objects(_records(spark, root), ops.current_objects(listing),
+                              read_dictionary(spark, table_path(root, "dictionary")))
+    path = write_packages(objects, fresh_path(spark, "releases"))
+    return spark.read.schema(objects.schema).parquet(path).drop("package")

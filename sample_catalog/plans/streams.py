@@ -27,6 +27,12 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
+def _known_groups(records: DataFrame) -> DataFrame:
+    """Access groups of the records as ``__g``, computed once for all batches of a stream."""
+    g = F.col(DEFAULT.group)
+    return records.select(g.alias("__g")).filter(g.isNotNull() & (g != "")).distinct().checkpoint(eager=True)
+
+
 def stream_listing_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Current object catalog maintained from streamed listing rows."""
     sink, ckpt = _paths(spark, "listing-catalog")
@@ -65,9 +71,15 @@ def stream_id_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Record keys issued to streamed id requests, exactly once each."""
     sink, ckpt = _paths(spark, "id-allocation")
     records = read_records(spark, table_path(root, "records"))
-    start = max_key_number(records)
-    g = F.col(DEFAULT.group)
-    groups = records.select(g.alias("__g")).filter(F.col("__g").isNotNull() & (F.col("__g") != "")).distinct()
-    groups = groups.checkpoint(eager=True)
+    start, groups = max_key_number(records), _known_groups(records)
     jobs.id_allocation_stream(table_stream(spark, root, "id_requests"), groups, start, sink, ckpt).awaitTermination()
     return jobs.issued_ids(spark, sink)
+
+
+def stream_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """Upload rows without a key and id requests without a known group, with the reason."""
+    sink, ckpt = _paths(spark, "refusals")
+    groups = _known_groups(read_records(spark, table_path(root, "records")))
+    jobs.refusals_stream(table_stream(spark, root, "submissions"), table_stream(spark, root, "id_requests"), groups,
+                         sink, ckpt).awaitTermination()
+    return jobs.refusals(spark, sink)

@@ -196,3 +196,37 @@ def issued_ids(spark: SparkSession, sink: str, config: CatalogConfig = DEFAULT)
     ledger_schema = f"request_id long, {config.key} string, {config.group} string, number decimal(38,0)"
     return read_changelog(spark, f"{sink}/issued", ledger_schema).select("request_id", col(config.key),
                                                                         col(config.group))
+
+
+# ---------------------------------------------------------------------------
+# Refusals
+# ---------------------------------------------------------------------------
+
+REFUSAL_SCHEMA = ("source string, upload_file string, row_in_file int, request_id long, {group} string, reason string")
+
+
+def refusals_stream(uploads: DataFrame, requests: DataFrame, groups: DataFrame, sink: str, checkpoint: str,
+                    config: CatalogConfig = DEFAULT, **trigger) -> StreamingQuery:
+    """Log every upload row and id request that cannot be served, once each, with the reason.
+
+    Both streams feed one query.  Its state keeps the identity of each refused item, so an item that
+    arrives again, in a later batch or after a restart, is not logged again.  ``groups`` holds the
+    known access groups (one column ``__g``).
+    """
+    item = ["source", "upload_file", "row_in_file", "request_id"]
+    group = col(config.group)
+    rows = uploads.filter(is_blank_key(col(config.key))).select(
+        F.lit("submission").alias("source"), "upload_file", "row_in_file", F.lit(None).cast("long").alias("request_id"),
+        group, F.lit("missing_key").alias("reason"))
+    known = requests.join(groups, group == F.col("__g"), "left")
+    reason = F.when(group.isNull() | (group == ""), "missing_group").otherwise("unknown_group")
+    asked = known.filter(F.col("__g").isNull()).select(
+        F.lit("id_request").alias("source"), F.lit(None).cast("string").alias("upload_file"),
+        F.lit(None).cast("int").alias("row_in_file"), "request_id", group, reason.alias("reason"))
+    refused = rows.unionByName(asked).dropDuplicates(item)
+    return run_batches(refused, lambda batch, batch_id: write_batch(batch, sink, batch_id), checkpoint, **trigger)
+
+
+def refusals(spark: SparkSession, sink: str, config: CatalogConfig = DEFAULT) -> DataFrame:
+    """Everything refused so far, from the log of :func:`refusals_stream`."""
+    return read_changelog(spark, sink, REFUSAL_SCHEMA.format(group=config.group)).drop("batch_id")

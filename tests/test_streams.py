@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sample_catalog.operators.objects import catalog_table
 from sample_catalog.streaming import jobs
-from sample_catalog.streaming.changelog import table_stream
+from sample_catalog.streaming.changelog import folder_stream, table_stream
 from tests.support import table_dir
 
 
@@ -129,3 +129,26 @@ def test_late_rows_survive_a_restart(spark):
     restarted = run(len(years) // 2)
     assert straight == restarted
     assert straight[0]
+
+
+def test_refusals_are_logged_once_in_any_order_and_after_a_restart(spark):
+    # upload rows and id requests made up for the test
+    uploads = [("u1", 1, "M1", "g"), ("u1", 2, None, "g"), ("u1", 2, None, "g"), ("u2", 1, "NA", None), ("u2", 2, " ", "g")]
+    requests = [(1, "g"), (2, None), (3, ""), (4, "G"), (4, "G"), (5, "other")]
+    groups = spark.createDataFrame([("g",)], "__g string")
+    want = sorted(map(str, [
+        ("submission", "u1", 2, None, "g", "missing_key"), ("submission", "u2", 1, None, None, "missing_key"),
+        ("id_request", None, None, 2, None, "missing_group"), ("id_request", None, None, 3, "", "missing_group"),
+        ("id_request", None, None, 4, "G", "unknown_group"), ("id_request", None, None, 5, "other", "unknown_group")]))
+    for step in (1, -1):
+        base = tempfile.mkdtemp(prefix="refusals-")
+        for part in range(2):  # the second part arrives after the query ended, and repeats rows of the first
+            spark.createDataFrame(uploads[::step][part * 2:part * 2 + 3],
+                                  "upload_file string, row_in_file int, molecular_id string, redcap_data_access_group string"
+                                  ).coalesce(1).write.parquet(f"{base}/uploads/part={part}")
+            spark.createDataFrame(requests[::step][part * 3:part * 3 + 4], "request_id long, redcap_data_access_group string"
+                                  ).coalesce(1).write.parquet(f"{base}/requests/part={part}")
+            streams = [folder_stream(spark, f"{base}/{name}", spark.read.parquet(f"{base}/{name}").schema).drop("part")
+                       for name in ("uploads", "requests")]
+            jobs.refusals_stream(*streams, groups, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+        assert sorted(str(tuple(r)) for r in jobs.refusals(spark, f"{base}/sink").collect()) == want
