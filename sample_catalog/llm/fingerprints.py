@@ -13,6 +13,8 @@ similarity, but only where their sizes allow a similarity that matters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def stretch_signatures(marked: Column) -> Column:
         F.sequence(F.lit(1), F.size(c) - WINDOW + 1), lambda i: F.array_min(F.slice(c, i, WINDOW)))))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def signatures(text: Column) -> Column:
     """Sorted array of the distinct 32-bit hashes of a text's spot signatures.
 
@@ -52,9 +59,11 @@ def signatures(text: Column) -> Column:
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.concat(F.lit("^"), F.regexp_replace(plain, rf"(?: (?:{anchors})(?= ))++", " ^"))
     word = r" ++[^ ^]++(?: \^)?+"
-    chains = F.regexp_extract_all(marked, F.lit(rf"\^(?=((?:{word}){{1,{CHAIN}}}))"), F.lit(1))
-    hashed = F.concat(F.transform(chains, lambda c: F.hash(F.regexp_replace(c, r"[ ^]+", " "))), stretch_signatures(marked))
-    return F.array_sort(F.array_distinct(F.when(F.size(hashed) > 0, hashed).otherwise(F.array(F.hash(text)))))
+    chains = lambda m: F.transform(F.regexp_extract_all(m, F.lit(rf"\^(?=((?:{word}){{1,{CHAIN}}}))"), F.lit(1)),
+                                   lambda c: F.hash(F.regexp_replace(c, r"[ ^]+", " ")))
+    hashed = bound(marked, lambda m: F.concat(chains(m), stretch_signatures(m)))
+    some = bound(hashed, lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.hash(text))))
+    return F.array_sort(F.array_distinct(some))
 
 
 def fingerprint(signature_set: Column) -> Column:
