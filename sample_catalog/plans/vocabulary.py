@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import vocabulary as ops
+from sample_catalog.operators.typos import typo_suggestions
 from sample_catalog.sources.tables import read_records, read_table, table_path
 
 
@@ -80,3 +81,9 @@ def vocabulary_release_diff(spark: SparkSession, root: str) -> DataFrame:
 def records_standard_values(spark: SparkSession, root: str) -> DataFrame:
     """Records whose categorical values are spelled as the vocabulary defines them."""
     return ops.standard_values(_records(spark, root), _definitions(spark, root))
+
+
+def value_typo_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Defined values that misspelt values of records, uploads and enrollment forms were probably meant to be."""
+    tables = [_records(spark, root), read_table(spark, root, "submissions"), read_table(spark, root, "enrollments")]
+    return typo_suggestions(tables, _definitions(spark, root))
