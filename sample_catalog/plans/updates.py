@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import updates as ops
 from sample_catalog.operators import upload
+from sample_catalog.operators.history import value_intervals
 from sample_catalog.operators.profiling import submission_trend as trend
 from sample_catalog.sources.tables import read_dictionary, read_records, read_table, table_path
 
@@ -100,3 +101,8 @@ def record_update_round(spark: SparkSession, root: str) -> DataFrame:
     from sample_catalog.session import fresh_path
 
     return spark.read.parquet(publish_round(spark, root, fresh_path(spark, "update-round"), "round"))
+
+
+def record_value_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """What every record value that uploads can change was, from when and until when."""
+    return value_intervals(_records(spark, root), read_table(spark, root, "submissions"), _dictionary(spark, root))
