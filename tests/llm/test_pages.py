@@ -2,7 +2,11 @@
 
 import base64
 import hashlib
+from collections import Counter
 
+import pytest
+
+from sample_catalog.llm import extraction
 from sample_catalog.llm.archives import archive_round_trip, read_archives, seek_table, write_archives
 from sample_catalog.llm.extraction import main_text, text_blocks
 from sample_catalog.llm.urls import Rule, judge_urls
@@ -23,6 +27,40 @@ def test_blocks_without_page_furniture():
     assert text_blocks("1 < 2 and plain")[0] == ["1 < 2 and plain"]
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<p>a</p><img class="ad-banner"><p>b</p><input class="share"><p>c', "a b c"),
+    ('<head><link id="cookie-notice-css"></head><p>a', "a"),
+    ('<div><p>a<p class="notice">gone<p>b</div>c', "a b c"),
+    ('<div><p class="notice">gone</div><p>b', "b"),
+    ('<ul><li>a<li class="share">gone<ul><li>gone</ul>gone<li>b</ul>c', "a b c"),
+    ('<ul><li>a<li class="share">gone</ul>c', "a c"),
+    ('<div data-id="widget">a</div><div data-class="ad" class="story">b</div>', "a b"),
+    ('<section class="market-share">a</section><p class="legal-notice-period">b</p><div class="site-footer">gone</div>', "a b"),
+    ('<main><p>a long story of the mill and the river</p><article>teaser</article></main><p>gone', "a long story of the mill and the river teaser"),
+    ('<article><p>a story</p><article><p>gone</p><article>gone</article></article><p>its end</p></article>', "a story its end"),
+    ('<div class="ad"><span>gone</span><div>gone</div>gone</div>a<span class="ad">gone<span>gone</span>gone</span> b', "a b"),
+])
+def test_furniture_ends_where_its_element_does(page, text):
+    assert " ".join(text_blocks(page)[0]) == text
+
+
+def test_counted_templates_suffice_without_any_names(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "is_furniture", lambda *_: False)
+    furniture = lambda i: f'<div class="menu" data-page="{i}"><p>Home</p><p token="{i * 7}">About us</p></div>'
+    pages_ = [f"<body>{furniture(i)}<div id='{i}'><p>story {i}</p></div>{furniture(-i)}</body>" for i in range(8)]
+    blocks = [text_blocks(page) for page in pages_]
+    subtrees = Counter(subtree for _, groups, _ in blocks for subtree in {g[0] for g in groups})
+    for i, (texts, groups, _) in enumerate(blocks):
+        cut = {k for subtree, first, last in groups if subtrees[subtree] == 8 for k in range(first, last)}
+        assert [t for k, t in enumerate(texts) if k not in cut] == [f"story {i}"]
+
+
+def test_deeply_nested_pages_stay_small():
+    page = "<div>" * 8000 + "<p>text</p>" + "</div>" * 8000
+    blocks, groups, _ = text_blocks(page)
+    assert blocks == ["text"] and len({g[0] for g in groups}) == 8000
+
+
 def test_template_of_a_site_is_removed(spark):
     banner = "<div><p>Buy our mugs</p></div>"
     rows = [(i, f"http://a.example/{i}", f"<body>{banner}<div><p>story {i}</p></div></body>") for i in range(6)]
