@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sample_catalog.llm import near_duplicates
+from sample_catalog.llm import near_duplicates, scoring
 from sample_catalog.llm.decontamination import benchmark_matches, best_match, without_benchmark
 from sample_catalog.llm.fingerprints import fingerprint, likeness, signatures
 from sample_catalog.llm.near_duplicates import duplicate_classes, one_per_class
@@ -122,7 +122,44 @@ def test_context_trie_is_a_distribution():
     trie = ContextTrie(levels)
     for context in (keys[0] >> 8, keys[-1] >> 8, 0x7A7A7A7A7A):
         assert np.isclose((10 ** trie.log10((int(context) << 8) | np.arange(256))).sum(), 1)
-    assert np.allclose(trie.score(keys), trie.log10(keys), atol=1e-5)
+
+
+def matching_score(train, text, order=5):
+    """log10 probability of a text by partial matching, byte by byte with dictionaries."""
+    mark = lambda t: b" ".join(re.findall(rb"[^\x20\x09-\x0D]+", t.encode().lower() if t.isascii() else t.encode())) + b"\xff"
+    follow = defaultdict(lambda: defaultdict(int))
+    for t in train:
+        padded = b"\xff" * order + mark(t)
+        for i in range(order, len(padded)):
+            for k in range(order + 1):
+                follow[padded[i - k:i]][padded[i]] += 1
+    padded, total = b"\xff" * order + mark(text), 0.0
+    for i in range(order, len(padded)):
+        ruled_out: set = set()
+        for k in range(order, -1, -1):
+            left = {b: n for b, n in follow[padded[i - k:i]].items() if b not in ruled_out} if padded[i - k:i] in follow else {}
+            if padded[i] in left:
+                total += np.log10(left[padded[i]] / (sum(left.values()) + len(left)))
+                break
+            if left:
+                total += np.log10(len(left) / (sum(left.values()) + len(left)))
+                ruled_out |= set(left)
+        else:
+            total -= np.log10(max(1, 256 - len(ruled_out)))
+    return total
+
+
+@pytest.mark.parametrize("share", [2_000_000, 50, 1])
+def test_no_context_is_too_rare_to_count(spark, monkeypatch, share):
+    monkeypatch.setattr(scoring, "GRAM_SHARE", share)
+    monkeypatch.setattr(scoring, "GRAMS_PER_TASK", 100)
+    train = [STORY, "a single qx here", "", "naïve café"] * 3
+    held = ["a single qx there", STORY[40:90], "zebra", "", "naïve"]
+    rows = [(i, t) for i, t in enumerate(train)] + [(100 + i, t) for i, t in enumerate(held)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()
+    score = {r.doc_id: r.score for r in found}
+    for i, text in rows:
+        assert np.isclose(score[i], matching_score(train, text)), text
 
 
 def test_scores(spark, odd):
