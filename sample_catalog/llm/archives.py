@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from sample_catalog.llm.batches import text_batches, written
 from sample_catalog.session import fresh_path, ship_package
+from sample_catalog.sources.snapshots import file_system
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 28
+FRAMES_PER_TASK = 16
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -145,9 +147,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         task = TaskContext.get()
         writer, archive, number = None, "", 0
         for rows, texts in text_batches(batches, "html"):
@@ -167,9 +167,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
         if writer is not None:
             yield _index(archive, writer.close())
 
-    from pyarrow import fs
-
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = file_system(folder)
     store.create_dir(base, recursive=True)
     return written(with_originals(pages, min_revisit_bytes).mapInArrow(run, INDEX_SCHEMA), "archive-index")
 
@@ -194,12 +192,12 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
     ship_package(index.sparkSession)
     frames = index.groupBy("archive", "frame").agg(F.min("frame_start").alias("start"),
                                                    F.min("frame_bytes").alias("size"))
+    # the list of frames is short, but each stands for many records
+    frames = frames.repartition(index.select("archive", "frame").distinct().count() // FRAMES_PER_TASK + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
-        from pyarrow import fs
-
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("payload", pa.binary())])

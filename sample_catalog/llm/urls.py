@@ -96,8 +96,12 @@ def character_model(urls: DataFrame) -> DataFrame:
 
 def block_scores(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``url, score`` of every distinct url: its mean log ratio per character, above zero if it
-    reads more like blocked urls.  The model is small by construction, so it is broadcast."""
-    return (urls.select("url").distinct().select("url", F.explode(trigrams(F.col("url"))).alias("gram"))
+    reads more like blocked urls.  The model is small by construction, so it is broadcast.
+
+    Urls are few bytes but much work, so their number of tasks is set and not left to their size.
+    """
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (urls.select("url").repartition(tasks, "url").distinct().select("url", F.explode(trigrams(F.col("url"))).alias("gram"))
             .join(F.broadcast(model), "gram").groupBy("url").agg(F.avg("log_ratio").alias("score")))
 
 
