@@ -10,22 +10,37 @@ from sample_catalog.operators.identifiers import allocate_ids, available_identif
 from sample_catalog.operators.updates import chain_roots, copy_annotations, upsert_uploads
 
 
-def freezer_frame(spark):
-    """Twelve made-up freezer readings: a measured column with a gap, a constant, an empty one and junk text."""
-    degrees = [None, -78.5, -79.0, -80.0] * 3
-    rows = [(degrees[i], 0.0, None, ["-", "n/a"][i % 2]) for i in range(12)]
-    return spark.createDataFrame(rows, "degrees double, alarms double, door_open boolean, remark string")
+def frame(spark, **columns):
+    """A table of text columns, each given as its values."""
+    return spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{name} string" for name in columns))
 
 
-def test_drop_junk_columns(spark):
-    df = freezer_frame(spark)
-    assert drop_trash_columns(df).columns == ["degrees", "alarms", "remark"]
-    assert drop_trash_columns(df, ["0", "-", "n/a"]).columns == ["degrees", "remark"]
-    out = drop_trash_columns(df, ["0", "-", "n/a"], require_all=False)
-    assert out.columns == ["degrees"] and out.count() == 12
-    kept = drop_trash_columns(df, ["0", "-", "n/a"], require_all=False, keep=["alarms", "unknown"])
-    assert kept.columns == ["degrees", "alarms"]
-    assert drop_trash_columns(df, ["0", "-", "n/a"], require_all=False, unique=True).count() == 4
+def test_a_column_of_one_junk_value_goes(spark):
+    df = frame(spark, kept=["1", "0"], zeros=["0", "0"], gaps=["0", None])
+    assert drop_trash_columns(df, ["0"]).columns == ["kept"]
+    assert drop_trash_columns(df).columns == ["kept", "zeros", "gaps"]
+
+
+def test_mixed_junk_goes_only_by_the_looser_rule(spark):
+    df = frame(spark, kept=["x", "NA"], mixed=["", "NA"])
+    assert drop_trash_columns(df, ["", "NA"]).columns == ["kept", "mixed"]
+    assert drop_trash_columns(df, ["", "NA"], require_all=False).columns == ["kept"]
+
+
+def test_exempt_columns_stay_and_move_to_the_end(spark):
+    df = frame(spark, legacy=["", ""], kept=["x", "y"], empty=["", ""])
+    assert drop_trash_columns(df, [""], keep=["legacy", "unknown"]).columns == ["kept", "legacy"]
+
+
+def test_rows_that_differ_only_in_junk_columns_become_one(spark):
+    df = frame(spark, kept=["x", "x", None, None], junk=["", "NA", "", "NA"])
+    found = drop_trash_columns(df, ["", "NA"], require_all=False, unique=True)
+    assert sorted(found.collect(), key=str) == sorted([("x",), (None,)], key=str)
+
+
+def test_numbers_are_compared_by_value(spark):
+    df = spark.createDataFrame([(0.0, 0), (0.0, 7)], "zero double, count int")
+    assert drop_trash_columns(df, ["0"]).columns == ["count"]
 
 
 @pytest.mark.parametrize("values,empty,same,anyrule", [
@@ -50,7 +65,7 @@ def test_pruning_keeps_schema_of_empty_input(spark):
 
 def test_null_trash_is_rejected(spark):
     with pytest.raises(ValueError):
-        drop_trash_columns(freezer_frame(spark), [None])
+        drop_trash_columns(frame(spark, a=["x"]), [None])
 
 
 def records_frame(spark, rows, cols):
