@@ -1,5 +1,7 @@
 """The corpus pipeline and its stages, over small tables; all texts, keys and labels are made up for the test."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -74,6 +76,7 @@ def test_secrets_are_masked_and_nothing_else_changes(spark, folder):
     assert sorted(rows, key=str) == sorted(changed, key=str)
 
 
+@needs_tokenizer
 def test_stages_take_empty_tables(spark, folder):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -81,6 +84,7 @@ def test_stages_take_empty_tables(spark, folder):
     assert corpus_pipeline.pack(spark, empty, folder).count() == 0
 
 
+@needs_tokenizer
 def test_whole_pipeline(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     ids = {r.doc_id for r in pieces}

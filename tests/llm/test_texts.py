@@ -19,7 +19,8 @@ from sample_catalog.llm.scoring import ContextTrie, closed, counted, grams, merg
 from sample_catalog.llm.secrets import RULES, find_secrets, redact, trigram_query
 from pyspark.sql import functions as F
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizers")
 STORY = ("the river ran past the old mill and the miller counted his sacks of grain while the evening light fell "
          "on the water and a heron stood in the reeds without moving until the bell of the village rang for supper")
 ODD = [(1, STORY), (2, STORY), (3, None), (4, ""), (5, "  \n"), (None, "a text whose id is missing entirely"), (6, "é"),
@@ -245,6 +246,7 @@ def test_fingerprints_of_texts_without_common_words(spark):
     assert all(r.n for r in long.select(F.size(signatures(F.col("text"))).alias("n")).collect())
 
 
+@needs_tokenizer
 def test_word_tokenizer_equals_the_whole_text(spark):
     from tokenizers import Tokenizer
 
@@ -254,6 +256,7 @@ def test_word_tokenizer_equals_the_whole_text(spark):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@needs_tokenizer
 @pytest.mark.parametrize("limits", [Limits(), Limits(64, 3, 40)])
 def test_packing_is_a_partition_of_all_tokens(spark, odd, limits):
     documents = odd.withColumn("question", F.when(F.col("doc_id") == 1, "what happened at the mill"))
