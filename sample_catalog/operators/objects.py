@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sample_catalog.config import DEFAULT, CatalogConfig
 from sample_catalog.functions.text import col
+from sample_catalog.functions.time import utc_date
 
 ORDER = ("last_modified", "listed_at", "etag", "listing_file")
 PAYLOAD = ("size", "storage_class", "molecular_id", "stage", "omics_type")
@@ -160,6 +161,31 @@ def late_listed(listing: DataFrame, days: float = 30.0) -> DataFrame:
                     (micros / F.lit(86_400_000_000.0)).alias("delay_days")))
 
 
+def storage_history(listing: DataFrame) -> DataFrame:
+    """Per bucket and month (UTC): the objects that exist at the month's end, and their bytes.
+
+    Each object is reduced to its last version of every month in which it changed.  What
+    these versions add to the version before is summed per bucket and month, and the sums
+    are carried forward, so months without changes cost nothing until the end.  A bucket
+    begins with its first object; all end with the last month of the whole listing.
+    """
+    month = F.trunc(utc_date(F.col("last_modified"), listing.sparkSession), "month")
+    versions = (listing.groupBy("bucket", "key", month.alias("month"))
+                .agg(F.max(F.struct(*ORDER, "size"))["size"].alias("size")))
+    size = F.coalesce("size", F.lit(0))
+    before = F.lag(size).over(Window.partitionBy("bucket", "key").orderBy("month"))
+    changes = (versions.select("bucket", "month", F.when(before.isNull(), 1).otherwise(0).alias("objects"),
+                               (size - F.coalesce(before, F.lit(0))).alias("bytes"))
+               .groupBy("bucket", "month").agg(F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes")))
+    # from here on there is at most one row per bucket and month
+    so_far = Window.partitionBy("bucket").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.max("month").over(Window.partitionBy(F.lit(0))))
+    return (changes.select("bucket", F.sum("objects").over(so_far).alias("n_objects"),
+                           F.sum("bytes").over(so_far).alias("total_size"), "month", until.alias("until"))
+            .select("bucket", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"),
+                    "n_objects", "total_size"))
+
+
 def latest_summaries(summaries: DataFrame, prefix: str = "tg") -> DataFrame:
     """Per (bucket, stage) the stored summary with greatest generated_at, then summary_file."""
     rows = summaries.filter(F.col("prefix") == prefix)

@@ -62,6 +62,11 @@ def late_listed_objects(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_listed(_listing(spark, root))
 
 
+def storage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes of every bucket at the end of every month."""
+    return ops.storage_history(_listing(spark, root))
+
+
 def summary_drift(spark: SparkSession, root: str) -> DataFrame:
     """Latest stored summaries against counts of the current catalog."""
     return ops.summary_drift(_current(spark, root), read_table(spark, root, "object_summaries"))

@@ -1,6 +1,7 @@
 """Vocabulary, upload and group audits and the work list, on small made-up tables with expected rows written by hand."""
 
 from sample_catalog.operators.extract import access_groups
+from sample_catalog.operators.objects import storage_history
 from sample_catalog.operators.upload import validate_upload
 from sample_catalog.operators.vocabulary import DEFINITION_COLUMNS, merge_definitions, unused_annotations, used_values
 from sample_catalog.operators.worklist import curation_worklist
@@ -90,3 +91,14 @@ def test_work_list_equals_the_separate_audits(spark):
     found = consistency.curation_worklist(spark, folder).collect()
     assert {r.molecular_id: r.problems for r in found} == {key: sorted(problems) for key, problems in want.items()}
     assert len(found) == len(want)
+
+
+def test_storage_at_the_end_of_every_month(spark):
+    versions = [("a", "k", 10, "2024-01-05"), ("a", "k", 10, "2024-01-05"), ("a", "k", 7, "2024-01-31 23:59:59"),
+                ("a", "k", None, "2024-04-01"), ("a", "l", 5, "2024-03-02"), ("b", "k", 1, "2024-02-29")]
+    listing = spark.createDataFrame(versions, "bucket string, key string, size long, at string").selectExpr(
+        "bucket", "key", "size", "cast(at as timestamp) last_modified", "cast(at as timestamp) listed_at", "at etag",
+        "'f' listing_file")
+    assert sorted((r[0], str(r[1])[:7], *r[2:]) for r in storage_history(listing).collect()) == [
+        ("a", "2024-01", 1, 7), ("a", "2024-02", 1, 7), ("a", "2024-03", 2, 12), ("a", "2024-04", 2, 5),
+        ("b", "2024-02", 1, 1), ("b", "2024-03", 1, 1), ("b", "2024-04", 1, 1)]
