@@ -8,16 +8,21 @@ large web collections", SIGIR 2008).  Long stretches without a common word, as
 in lists, code and other languages, give the chain with the least hash of every
 few neighbouring ones (Schleimer et al., "Winnowing: local algorithms for
 document fingerprinting", SIGMOD 2003).  Two sets are compared by Jaccard
-similarity, but only where their sizes allow a similarity that matters.
+similarity, but only where their sizes allow a similarity that matters: a search
+for similar documents cuts the sets into partitions by size, so that each set
+has all its partners in its own partition and the two beside it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sample_catalog.llm.batches import written
+
 # Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be but by for from had has have he her his in is it its not of on or she that the their they "
@@ -81,3 +86,43 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     shared = F.size(F.array_intersect(a, b))
     return F.when((small >= least * great) & (small > 0),
                   shared / (F.size(a) + F.size(b) - shared)).otherwise(F.lit(0.0))
+
+
+def signature_sets(documents: DataFrame) -> DataFrame:
+    """``doc_id, set_id, signatures`` of every row, written to the work folder; equal sets have the same ``set_id``.
+
+    A null text counts as an empty one.  Rows with a null or repeated ``doc_id`` are kept.
+    """
+    rows = documents.select("doc_id", signatures(F.col("text")).alias("signatures"))
+    return written(rows.select("doc_id", F.xxhash64("signatures").alias("set_id"), "signatures"), "signature-sets")
+
+
+def similar_sets(sets: DataFrame, least: float = 0.5) -> DataFrame:
+    """``set_id, other_id, likeness``: every two different sets that are at least ``least`` alike (above 0, below 1), once.
+
+    ``sets`` are the rows of ``signature_sets``, which also tell the documents of each set:
+    however many have equal fingerprints, they are one set here.
+
+    Sets this much alike share one of their rarest signatures (Chaudhuri et al., "A
+    primitive operator for similarity joins in data cleaning", ICDE 2006), so those alone
+    are joined, within neighbouring partitions of size.  No pair is lost by this.
+    """
+    one = written(sets.groupBy("set_id").agg(F.first("signatures").alias("signatures")), "different-sets")
+    spots = one.select("set_id", F.explode("signatures").alias("spot"))
+    by_rarity = (spots.join(spots.groupBy("spot").agg(F.count(F.lit(1)).alias("n")), "spot")
+                 .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("n", "spot")))["spot"].alias("spots")))
+    size = F.size("spots")
+    rarest = size - F.ceil(size * least - 1e-9).cast("int") + 1  # the others are too few to hold all shared signatures
+    # sizes of a partition differ by a factor of at most 1 / least; the margin outweighs rounding
+    part = F.floor(F.log(size) / (math.log(1 / least) * (1 + 1e-9)))
+    keys = written(by_rarity.select("set_id", part.alias("part"), F.explode(F.slice("spots", F.lit(1), rarest)).alias("spot")),
+                   "rare-signatures")
+    longer = keys.select(F.col("set_id").alias("other_id"), F.col("part").alias("other_part"), "spot",
+                         F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    pairs = (keys.join(longer, ["spot", "part"])
+             .filter((F.col("other_part") > F.col("part")) | (F.col("set_id") < F.col("other_id")))
+             .select("set_id", "other_id").distinct())
+    others = one.select(F.col("set_id").alias("other_id"), F.col("signatures").alias("other_signatures"))
+    return (pairs.join(one, "set_id").join(others, "other_id")
+            .select("set_id", "other_id", likeness(F.col("signatures"), F.col("other_signatures"), least).alias("likeness"))
+            .filter(F.col("likeness") >= least))
