@@ -24,14 +24,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
     Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they appear; the schema comes from the files already there.
+    they appear, and so are the files in folders of these names; the schema
+    comes from the files already there.
     """
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    paths = f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

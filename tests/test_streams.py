@@ -3,12 +3,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sample_catalog.operators.objects import catalog_table
+from sample_catalog.plans import streams as table_jobs
+from sample_catalog.plans.statements import statements
 from sample_catalog.streaming import jobs
 from sample_catalog.streaming.changelog import folder_stream, table_stream
-from tests.support import table_dir
+from tests.support import compare, table_dir
 
 
 def _split(spark, df, folder, name, parts, seed):
@@ -152,3 +155,15 @@ def test_refusals_are_logged_once_in_any_order_and_after_a_restart(spark):
                        for name in ("uploads", "requests")]
             jobs.refusals_stream(*streams, groups, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
         assert sorted(str(tuple(r)) for r in jobs.refusals(spark, f"{base}/sink").collect()) == want
+
+
+@pytest.mark.parametrize("name", [
+    "stream_daily_object_bytes",
+])
+def test_tables_stored_as_folders_of_files(spark, name):
+    work = tempfile.mkdtemp(prefix="stream-folders-")
+    for table in ("records", "dictionary", "object_listing", "submissions", "id_requests"):
+        stored = spark.read.parquet(f"{table_dir('sf0.001')}/{table}.parquet")
+        stored.repartition(3).write.parquet(f"{work}/{table}.parquet")
+    same, message = compare(getattr(table_jobs, name)(spark, work), table_dir("sf0.001"), statements()[name])
+    assert same, message
