@@ -161,6 +161,7 @@ def test_refusals_are_logged_once_in_any_order_and_after_a_restart(spark):
     "stream_daily_object_bytes",
     "stream_id_allocation",
     "stream_listing_catalog",
+    "stream_refusals",
 ])
 def test_tables_stored_as_folders_of_files(spark, name):
     work = tempfile.mkdtemp(prefix="stream-folders-")
