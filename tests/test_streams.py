@@ -163,6 +163,7 @@ def test_refusals_are_logged_once_in_any_order_and_after_a_restart(spark):
     "stream_listing_catalog",
     "stream_refusals",
     "stream_subject_conflicts",
+    "stream_submission_upsert",
 ])
 def test_tables_stored_as_folders_of_files(spark, name):
     work = tempfile.mkdtemp(prefix="stream-folders-")
