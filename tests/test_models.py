@@ -130,3 +130,13 @@ def test_imputation_recovers_hidden_subject_values(spark):
                          F.count_if(F.col("suggested_value") == F.col("truth")).alias("right")).collect()[0]
         assert row["covered"] >= 0.9 * row["n"]
         assert row["right"] >= 0.85 * row["covered"]
+
+
+def test_cells_to_fill_are_never_sent_to_every_task(spark, capsys):
+    # they are many times the size of the records that they come from
+    records = read_records(spark, f"{table_dir('sf0.001')}/records.parquet")
+    for cross_fields in (False, True):
+        impute_categorical(records, ["sex", "diagnosis", "tissue_type"], cross_fields=cross_fields).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan
+        assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
