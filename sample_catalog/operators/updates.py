@@ -270,20 +270,21 @@ def copy_annotations(records: DataFrame, pairs: DataFrame, dictionary: DataFrame
 
 
 def copy_patch(records: DataFrame, cells: DataFrame, config: CatalogConfig = DEFAULT,
-               blanks_to_null: bool = False) -> DataFrame:
+               blanks_to_null: bool = False, keep_others: bool = False) -> DataFrame:
     """Fold copy results (pair, key, field, value) back into record rows with every column.
 
     One row per target of a valid pair, also where nothing changed.  Changed
     cells are gathered per target into a field-to-value map (at most one entry
     per record column), which the target row then reads from.  With
     ``blanks_to_null`` the unchanged fields of the copy are written too, which turns
-    their ``""`` into null.
+    their ``""`` into null.  With ``keep_others`` the records that are no pair's target are
+    returned too, as they are.
     """
     entry = F.when(F.col("changed") | F.lit(blanks_to_null), F.struct("field_name", "value"))
     patches = (cells.groupBy(F.col(config.key).alias("__k"))
                .agg(F.map_from_entries(F.collect_list(entry)).alias("__m")))
     r = records.alias("r")
-    joined = r.join(patches, F.col(f"r.{config.key}") == F.col("__k"), "inner")
+    joined = r.join(patches, F.col(f"r.{config.key}") == F.col("__k"), "left" if keep_others else "inner")
     out = [F.col(f"r.{config.key}").alias(config.key)]
     for c in records.columns:
         if c == config.key:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sample_catalog.operators import identifiers, objects, updates, upload
 from sample_catalog.operators.extract import annotate
+from sample_catalog.session import session_for_cells
 from sample_catalog.sources.snapshots import (claim_next, find_snapshot, latest_snapshot, snapshot_name, write_snapshot,
                                               write_upload_csv)
 from sample_catalog.sources.tables import read_dictionary, read_records, read_table, table_path
@@ -30,6 +31,12 @@ def claimed_records(spark: SparkSession, root: str, out: str, name: str) -> Data
     return current_records(spark, root, out)
 
 
+def rewritten_records(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
+    """The claimed records, in a session with enough shuffle partitions to join them whole."""
+    records = claimed_records(spark, root, out, name)
+    return current_records(session_for_cells(spark, records.count() * len(records.columns)), root, out)
+
+
 def _finished(out: str, name: str | None) -> str | None:
     """Path of the committed records snapshot ``name``, if there is one."""
     path, committed = find_snapshot(f"{out}/records", name) if name else ("", False)
@@ -41,7 +48,8 @@ def publish_upsert(spark: SparkSession, root: str, out: str, name: str | None =
     if done := _finished(out, name):
         return done
     name = name or snapshot_name()
-    records = claimed_records(spark, root, out, name)
+    records = rewritten_records(spark, root, out, name)
+    spark = records.sparkSession
     merged = updates.upsert_uploads(records, read_table(spark, root, "submissions"),
                                     read_dictionary(spark, table_path(root, "dictionary")))
     return write_snapshot(merged, f"{out}/records", name)
@@ -62,12 +70,12 @@ def publish_copies(spark: SparkSession, root: str, out: str, name: str | None =
     if done := _finished(out, name):
         return done
     name = name or snapshot_name()
-    records = claimed_records(spark, root, out, name)
+    records = rewritten_records(spark, root, out, name)
+    spark = records.sparkSession
     pairs = read_table(spark, root, "copy_pairs")
     dictionary = read_dictionary(spark, table_path(root, "dictionary"))
     cells = updates.copy_annotations(records, pairs, dictionary, overwrite=None)
-    patched = updates.copy_patch(records, cells, blanks_to_null=True)
-    merged = records.join(patched.select("molecular_id"), "molecular_id", "left_anti").unionByName(patched)
+    merged = updates.copy_patch(records, cells, blanks_to_null=True, keep_others=True)
     return write_snapshot(merged, f"{out}/records", name)
 
 

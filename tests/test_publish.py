@@ -5,6 +5,8 @@ import tempfile
 
 import pytest
 
+from sample_catalog import session
+from sample_catalog.operators.updates import copy_patch
 from sample_catalog.plans import publish, updates
 from sample_catalog.sources.snapshots import claim_next, latest_snapshot, write_snapshot
 from tests.support import table_dir
@@ -118,3 +120,27 @@ def test_stream_catalog_compacts_to_a_snapshot(spark):
     path = compact(jobs.listing_catalog(spark, f"{work}/sink"), f"{work}/catalog", name="1")
     want = catalog_table(spark.read.parquet(f"{folder}/object_listing.parquet")).drop("n_versions")
     assert spark.read.parquet(path).count() == want.count()
+
+
+def test_records_are_joined_in_shares_of_bounded_size(spark, monkeypatch):
+    partitions, folder = "spark.sql.shuffle.partitions", tempfile.mkdtemp(prefix="publish-")
+    rows = [(f"M{i:08d}", "g", str(i)) for i in range(1000)]
+    spark.createDataFrame(rows, "molecular_id string, redcap_data_access_group string, sex string").write.parquet(
+        f"{folder}/records.parquet")
+    monkeypatch.setattr(session, "TASK_CELLS", 100)
+    before = spark.conf.get(partitions)
+    records = publish.rewritten_records(spark, folder, f"{folder}/out", "a")
+    assert int(records.sparkSession.conf.get(partitions)) == 30
+    assert records.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get(partitions) == before and records.count() == 1000
+
+
+def test_copies_keep_the_other_records_in_one_join(spark):
+    schema = "molecular_id string, redcap_data_access_group string, sex string, diagnosis string"
+    records = spark.createDataFrame([("M1", "g", "", "a"), ("M2", "g", "", "b"), ("M2", "h", "F", "c"), (None, "g", "", "d")], schema)
+    cells = spark.createDataFrame([(1, "M1", "sex", None, False), (1, "M1", "diagnosis", "z", True)],
+                                  "pair_id long, molecular_id string, field_name string, value string, changed boolean")
+    every = copy_patch(records, cells, blanks_to_null=True, keep_others=True)
+    assert sorted(map(str, (tuple(r) for r in every.collect()))) == sorted(map(str, [
+        ("M1", "g", None, "z"), ("M2", "g", "", "b"), ("M2", "h", "F", "c"), (None, "g", "", "d")]))
+    assert [tuple(r) for r in copy_patch(records, cells).collect()] == [("M1", "g", "", "z")]
