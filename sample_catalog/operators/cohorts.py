@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sample_catalog.functions.text import is_blank_key
-from sample_catalog.session import ship_package
 
 YEARS = "decimal(38,18)"
-SPANS = f"sex string, case_age {YEARS}, control_age {YEARS}, case_first long, control_first long, n long"
+SPANS = (f"array<struct<case_age: {YEARS}, control_age: {YEARS}, case_first: bigint, control_first: bigint, "
+         "n: bigint>>")
 
 
 def _plain(name: str) -> Column:
@@ -34,25 +30,38 @@ def described_subjects(records: DataFrame) -> DataFrame:
     return subjects.select("subject_id", *[F.col(f"{name}_min").alias(name) for name in values])
 
 
-def matched_spans(counts: pd.DataFrame, years: Decimal) -> Iterator[tuple]:
-    """Which cases of an age go with which controls of an age, from the numbers of both at each age.
+def _later(age: Column, years: int) -> Column:
+    """``age + years`` to compare, in two parts so that no digit is lost."""
+    return F.struct((F.floor(age) + years).cast("decimal(38,0)").alias("whole"), (age % 1).alias("part"))
+
+
+def matched_spans(cases: Column, controls: Column, years: int) -> Column:
+    """Which cases of an age go with which controls of an age, from arrays of ``age, n`` in order of age.
 
     All cases accept an equally wide range of ages, so giving the youngest free case
     the youngest free control that suits it leaves no more cases alone than any other way.
+    Every step uses up or passes over one age of the cases or of the controls.
     """
-    ages = counts.sort_values("age")
-    cases, controls = ([(a, int(n)) for a, n in zip(ages["age"], ages[name]) if n] for name in ("cases", "controls"))
-    i = j = used_cases = used_controls = 0
-    while i < len(cases) and j < len(controls):
-        (case_age, n_cases), (control_age, n_controls) = cases[i], controls[j]
-        n = min(n_cases - used_cases, n_controls - used_controls)
-        if abs(case_age - control_age) <= years:
-            yield case_age, control_age, used_cases, used_controls, n
-            used_cases, used_controls = used_cases + n, used_controls + n
-        if used_cases == n_cases or control_age > case_age + years:
-            i, used_cases = i + 1, 0
-        if used_controls == n_controls or control_age < case_age - years:
-            j, used_controls = j + 1, 0
+    def step(state: Column, _: Column) -> Column:
+        case, control = F.get(cases, state["i"]), F.get(controls, state["j"])
+        too_old = _later(control["age"], 0) > _later(case["age"], years)
+        too_young = _later(control["age"], years) < _later(case["age"], 0)
+        suits = ~too_old & ~too_young
+        n = F.when(suits, F.least(case["n"] - state["case_first"], control["n"] - state["control_first"])).otherwise(0)
+        used_cases, used_controls = state["case_first"] + n, state["control_first"] + n
+        next_case, next_control = too_old | (used_cases == case["n"]), too_young | (used_controls == control["n"])
+        span = F.struct(case["age"].alias("case_age"), control["age"].alias("control_age"), state["case_first"],
+                        state["control_first"], n.alias("n"))
+        after = F.struct(
+            (state["i"] + next_case.cast("int")).alias("i"), (state["j"] + next_control.cast("int")).alias("j"),
+            F.when(next_case, 0).otherwise(used_cases).alias("case_first"),
+            F.when(next_control, 0).otherwise(used_controls).alias("control_first"),
+            F.when(suits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.when(case.isNotNull() & control.isNotNull(), after).otherwise(state)
+
+    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(0).cast("long").alias("case_first"),
+                     F.lit(0).cast("long").alias("control_first"), F.array().cast(SPANS).alias("spans"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(cases) + F.size(controls)), start, step, lambda state: state["spans"])
 
 
 def matched_controls(records: DataFrame, case: str = "acute myeloid leukemia", control: str = "healthy",
@@ -63,18 +72,14 @@ def matched_controls(records: DataFrame, case: str = "acute myeloid leukemia", c
     more cases a control.  Only the numbers of subjects per sex and age are matched in one
     place; the subjects themselves are then numbered and joined.
     """
-    ship_package(records.sparkSession)
     subjects = described_subjects(records).filter(F.col("diagnosis").isin(case, control))
     place = F.row_number().over(Window.partitionBy("diagnosis", "sex", "age").orderBy("subject_id")) - 1
     subjects = subjects.withColumn("place", place)
-    counts = subjects.groupBy("sex", "age").agg(F.count_if(F.col("diagnosis") == case).alias("cases"),
-                                                F.count_if(F.col("diagnosis") == control).alias("controls"))
-
-    def spans(key: tuple, ages: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(key[0], *span) for span in matched_spans(ages, Decimal(years))],
-                            columns=["sex", "case_age", "control_age", "case_first", "control_first", "n"])
-
-    found = counts.groupBy("sex").applyInPandas(spans, SPANS)
+    counts = subjects.groupBy("sex", "age", "diagnosis").agg(F.count(F.lit(1)).alias("n"))
+    ages = [F.sort_array(F.collect_list(F.when(F.col("diagnosis") == d, F.struct("age", "n")))).alias(role)
+            for d, role in ((case, "cases"), (control, "controls"))]
+    found = (counts.groupBy("sex").agg(*ages)
+             .select("sex", F.inline(matched_spans(F.col("cases"), F.col("controls"), years))))
 
     def members(diagnosis: str, role: str) -> DataFrame:
         """The subjects of each span, numbered within it."""
